@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (teams, lexicon, seasons, leagues) up to this many rows are shipped to every task.
+# Beyond it the join falls back to a shuffle join, which adaptive execution may still convert.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count runs on the dimension side only; the fact side is never counted. Counting one row more than
+    the bound is enough to decide, so a large table is not scanned in full.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
