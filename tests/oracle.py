@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -50,8 +50,16 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
+    return tuple((x is None, str(type(x).__name__) if x is not None else "", _sortable(x) if x is not None else 0)
                  for x in row)
 
 
