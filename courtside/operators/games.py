@@ -148,9 +148,13 @@ def game_results(files: DataFrame) -> DataFrame:
     return game_results_full(files).select(*RESULT_COLUMNS)
 
 
-def game_details(files: DataFrame) -> DataFrame:
-    """Detailed reading: last home and last non-home competitor, venue, flags and an absolute margin."""
-    cur = current_events(files, "name", "status", "season", "competitions")
+def game_details(files: DataFrame, keep_sides: bool = False) -> DataFrame:
+    """Detailed reading: last home and last non-home competitor, venue, flags and an absolute margin.
+
+    With ``keep_sides`` the two competitor structs (``h``, ``a``), the league and the event time are kept
+    for the team aggregates built on this reading.
+    """
+    cur = current_events(files, "name", "date", "status", "season", "competitions")
     comp = first_competition()
     cs = comp["competitors"]
     g = cur.where(F.coalesce(F.size(F.col("event.competitions")) >= 1, F.lit(False))).select(
@@ -166,6 +170,7 @@ def game_details(files: DataFrame) -> DataFrame:
         comp["venue"]["id"].alias("venue_id"), comp["venue"]["fullName"].alias("venue_name"),
         comp["venue"]["address"]["city"].alias("venue_city"), comp["venue"]["address"]["state"].alias("venue_state"),
         F.coalesce(comp["venue"]["indoor"], F.lit(True)).alias("indoor"),
+        iso_utc(F.col("event.date")).alias("event_time"),
     )
 
     def side_score(s: str) -> Column:
@@ -183,6 +188,7 @@ def game_details(files: DataFrame) -> DataFrame:
         F.abs(F.col("home_score") - F.col("away_score")).alias("point_differential"),
         (F.col("home_score") + F.col("away_score")).alias("total_points"),
         F.coalesce(F.col("status") == "Final", F.lit(False)).alias("game_completed"),
+        *([F.col("h"), F.col("a"), F.col("league_slug"), F.col("event_time")] if keep_sides else []),
     )
 
 
