@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,17 +37,37 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage; it is read from the session and never
-    replaced. Only when it is unset (local runs and tests) is ``fallback`` installed, and without a
-    fallback an error is raised rather than silently using a machine-local folder.
+    replaced. Only when it is unset is ``fallback`` installed; without a fallback a local session gets a
+    fresh local folder and a cluster session raises rather than silently using a machine-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A local session keeps everything on one machine, so a fresh local folder is shared enough.
+        fallback = tempfile.mkdtemp(prefix="courtside-checkpoints-")
     if "://" not in fallback:
         os.makedirs(fallback, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's written tables, under the shared checkpoint folder."""
+    import uuid
+    base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used before iterative work (model fitting rescans its input many times) so a lost executor
+    recomputes from the checkpoint instead of from the raw documents.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
