@@ -4,6 +4,10 @@ An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves the w
 task. Here the table is range-partitioned on the ordering (Spark samples the keys, so partitions are
 balanced), each partition numbers its own rows, the per-partition counts (one row per partition) are
 summed into offsets, and each row adds its partition's offset. Every step is partition-sized.
+
+The range bounds come from a sample, and the order of rows arriving from an earlier shuffle is not
+fixed, so two evaluations could split the rows differently. The partitioned table, with its partition
+id, is therefore checkpointed once, and both the numbering and the sizes read that one copy.
 """
 
 from __future__ import annotations
@@ -11,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
+
 
 def running_totals(df: DataFrame, order: list[str], values: dict[str, str], partitions: int | None = None,
                    prefix: str = "cum_") -> DataFrame:
     """Add ``{prefix}{name}`` = sum of column ``values[name]`` over all rows up to and including this one
     in ``order`` (which must be a strict total order on the rows)."""
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    parted = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = parted.select("*", *[F.sum(F.col(c)).over(local_w).alias(f"_loc_{k}") for k, c in values.items()])
     sizes = parted.groupBy("_pid").agg(*[F.sum(F.col(c)).alias(f"_tot_{k}") for k, c in values.items()])
