@@ -41,3 +41,11 @@ def load_sql(package: str, name: str, **params) -> str:
     for key, value in params.items():
         text = text.replace("${" + key + "}", str(value))
     return text.strip().rstrip(";")
+
+
+def expand_fragments(text: str, **params) -> str:
+    """Expand fragment references and parameters in SQL text that does not live in a file."""
+    text = _tidy(_expand(text, set()))
+    for key, value in params.items():
+        text = text.replace("${" + key + "}", str(value))
+    return text.strip().rstrip(";")
