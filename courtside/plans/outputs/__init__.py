@@ -52,9 +52,10 @@ def games_latest_upsert(spark: SparkSession, folder: str, out: str | None = None
 def daily_sentiment_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Daily team sentiment maintained from the stream of news rows."""
     root = out or work_folder(spark, "daily-sentiment")
-    return daily_sentiment.run(
+    table = daily_sentiment.run(
         spark, folder, news_jobs.league_sets(spark, folder), news_jobs.lexicon(spark, folder), f"{root}/table",
         f"{root}/_checkpoint", glob="news_articles.parquet", schema=read_table(spark, folder, "news_articles").schema)
+    return table.select("league", "team_abbr", "date", "avg_sentiment", "news_count", "sentiment_std")
 
 
 SQL_PARAMS = {"news_archive": {"start": DEFAULT_START, "end": DEFAULT_END}}
