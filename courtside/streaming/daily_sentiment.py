@@ -1,9 +1,10 @@
 """Daily team sentiment kept current while news rows arrive as a stream.
 
 Each micro-batch is scored with the batch operators (team mentions, lexicon scores) and reduced to
-partial sums per (league, team, day): count, sum and sum of squares of the combined score, and sums of
-the two scorer values. Partial sums add up, so rows may arrive in any order and in any batch sizes, and
-a row published long before the others still lands on its own day. The merged sums are kept as a
+a partial state per (league, team, day): the count, mean and sum of squared deviations (M2) of the
+combined score, and sums of the two scorer values. Two states merge exactly (Chan's pairwise update of
+mean and M2, which stays exact where a sum of squares would cancel), so rows may arrive in any order and
+in any batch sizes, and a row published long before the others still lands on its own day. The merged sums are kept as a
 versioned table, one version per batch id, which makes a restart neither lose nor double count rows.
 """
 
@@ -16,34 +17,49 @@ from courtside.operators import news
 from courtside.streaming import versioned
 
 KEYS = ["league", "team_abbr", "date"]
-SUMS = ["n", "s", "ss", "sp", "sv"]
-STATE_SCHEMA = ("league string, team_abbr string, date date, n bigint, s double, ss double, sp double, sv double")
+STATE_SCHEMA = "league string, team_abbr string, date date, n bigint, mean double, m2 double, sp double, sv double"
 
 
 def partial_sums(articles: DataFrame, league_sets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per (league, team, day) sums of one batch of raw article rows."""
+    """Per (league, team, day) state of one batch of raw article rows."""
     rows = news.team_mentions(news.article_rows(articles), league_sets)
     sc = news.lexicon_scores(rows, lexicon, carry=("league", "published_date", "mentioned_teams"))
     sc = sc.withColumn("c", news.combined_sentiment(F.col("polarity"), F.col("valence")))
     x = sc.select("league", F.col("published_date").alias("date"), "c", "polarity", "valence",
                   F.explode("mentioned_teams").alias("team_abbr"))
-    return x.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("ss"),
+    return x.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.avg("c").alias("mean"),
+                                (F.var_pop("c") * F.count(F.lit(1))).alias("m2"),
                                 F.sum("polarity").alias("sp"), F.sum("valence").alias("sv"))
 
 
 def merge(state: DataFrame | None, update: DataFrame) -> DataFrame:
+    """Merge two states with at most one row per key each (a full outer join on the keys)."""
     if state is None:
         return update
-    return state.unionByName(update).groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
-
-
-def finish(sums: DataFrame) -> DataFrame:
-    """Means, counts and sample deviations (0 for one row) from the sums."""
+    a, b = state.alias("a"), update.alias("b")
+    j = a.join(b, KEYS, "full_outer")
+    na, nb = F.coalesce(F.col("a.n"), F.lit(0)), F.coalesce(F.col("b.n"), F.lit(0))
+    n = na + nb
+    delta = F.col("b.mean") - F.col("a.mean")
+    mean = (F.when(F.col("a.n").isNull(), F.col("b.mean")).when(F.col("b.n").isNull(), F.col("a.mean"))
+            .otherwise(F.col("a.mean") + delta * nb / n))
+    m2 = (F.when(F.col("a.n").isNull(), F.col("b.m2")).when(F.col("b.n").isNull(), F.col("a.m2"))
+          .otherwise(F.col("a.m2") + F.col("b.m2") + delta * delta * na * nb / n))
+
+    def add(c):
+        return F.when(F.col(f"a.{c}").isNull(), F.col(f"b.{c}")).when(F.col(f"b.{c}").isNull(), F.col(f"a.{c}")) \
+            .otherwise(F.col(f"a.{c}") + F.col(f"b.{c}"))
+    return j.select(*KEYS, n.cast("bigint").alias("n"), mean.alias("mean"), m2.alias("m2"),
+                    add("sp").alias("sp"), add("sv").alias("sv"))
+
+
+def finish(state: DataFrame) -> DataFrame:
+    """Means, counts and sample deviations (0 for one row) from the state."""
     n = F.col("n").cast("double")
-    var = F.greatest(F.lit(0.0), (F.col("ss") - F.col("s") * F.col("s") / n) / (n - 1))
-    return sums.select(*KEYS, (F.col("s") / n).alias("avg_sentiment"), F.col("n").alias("news_count"),
-                       F.when(F.col("n") > 1, F.sqrt(var)).otherwise(F.lit(0.0)).alias("sentiment_std"),
-                       (F.col("sv") / n).alias("avg_valence"), (F.col("sp") / n).alias("avg_polarity"))
+    var = F.greatest(F.lit(0.0), F.col("m2") / (n - 1))
+    return state.select(*KEYS, F.col("mean").alias("avg_sentiment"), F.col("n").alias("news_count"),
+                        F.when(F.col("n") > 1, F.sqrt(var)).otherwise(F.lit(0.0)).alias("sentiment_std"),
+                        (F.col("sv") / n).alias("avg_valence"), (F.col("sp") / n).alias("avg_polarity"))
 
 
 def run(spark: SparkSession, source: str, league_sets: DataFrame, lexicon: DataFrame, table_root: str,
