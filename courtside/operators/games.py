@@ -306,3 +306,46 @@ __all__ = [
     "game_summaries", "current_summaries", "game_results", "game_results_full", "game_details",
     "scheduled_games", "box_stats", "box_stats_strict", "period_scores", "game_leaders", "latest_per_key",
 ]
+
+
+# The four readings of "played" used across the jobs.
+PLAYED_RULES = ("status", "final", "positive_scores", "scores_present")
+
+
+def completed_games(games: DataFrame, rule: str = "status") -> DataFrame:
+    """Games that count as played under ``rule``.
+
+    ``status``: the status is not an unplayed one (a NULL status counts as played); ``final``: status
+    Final with both scores; ``positive_scores``: both scores above 0; ``scores_present``: both scores
+    non-NULL. ``games`` has status, home_score and away_score."""
+    both = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    if rule == "status":
+        keep = F.coalesce(~F.col("status").isin(*UNPLAYED), F.lit(True))
+    elif rule == "final":
+        keep = (F.col("status") == "Final") & both
+    elif rule == "positive_scores":
+        keep = (F.col("home_score") > 0) & (F.col("away_score") > 0)
+    elif rule == "scores_present":
+        keep = both
+    else:
+        raise ValueError(f"unknown rule {rule!r}; expected one of {PLAYED_RULES}")
+    return games.where(F.coalesce(keep, F.lit(False)))
+
+
+def games_in_order(games: DataFrame, ts: str = "event_time", first: int | None = None,
+                   last: int | None = None) -> DataFrame:
+    """Games in time order (ties by game id); with ``first`` or ``last`` only that many from the start or
+    the end. The cut is a top-k: each task keeps its own k best rows before the final merge."""
+    order = [F.col(ts).asc_nulls_first(), F.col("game_id").asc()]
+    if first is not None:
+        return games.orderBy(*order).limit(first)
+    if last is not None:
+        rev = [F.col(ts).desc_nulls_last(), F.col("game_id").desc()]
+        return games.orderBy(*rev).limit(last).orderBy(*order)
+    return games.orderBy(*order)
+
+
+def distinct_teams(games: DataFrame) -> DataFrame:
+    """Distinct team ids over both sides (one row per id)."""
+    sides = F.array(F.struct(F.col("home_team_id").alias("team_id")), F.struct(F.col("away_team_id").alias("team_id")))
+    return games.select(F.inline(sides)).where(F.col("team_id").isNotNull()).distinct()
