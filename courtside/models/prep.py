@@ -56,22 +56,24 @@ def label_encode(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
-def fit_scaler(train: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: training mean and population deviation of each column (a zero deviation becomes 1)."""
+def fit_scaler(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    """Training mean and population deviation of each column (a zero or undefined deviation becomes 1).
+
+    One aggregate row of two numbers per column comes back to the driver; the rows stay on the cluster."""
     aggs = []
     for c in cols:
-        aggs.append(F.avg(c).alias(f"{c}__mean"))
-        aggs.append(F.stddev_pop(c).alias(f"{c}__std"))
-    stats = train.agg(*aggs)
-    return stats.select(*[F.col(f"{c}__mean") for c in cols],
-                        *[F.when(F.coalesce(F.col(f"{c}__std"), F.lit(0.0)) == 0, 1.0)
-                          .otherwise(F.col(f"{c}__std")).alias(f"{c}__std") for c in cols])
-
-
-def apply_scaler(df: DataFrame, stats: DataFrame, cols: list[str], suffix: str = "_z") -> DataFrame:
-    """(x - mean) / deviation with the one-row statistics attached to every row by a broadcast join."""
-    j = df.crossJoin(F.broadcast(stats))
-    return j.select(*df.columns, *[((F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__std")).alias(c + suffix)
+        aggs += [F.avg(F.col(c).cast("double")), F.stddev_pop(F.col(c).cast("double"))]
+    row = train.agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(cols):
+        mean, std = row[2 * i], row[2 * i + 1]
+        out[c] = (mean if mean is not None else 0.0, std if std else 1.0)
+    return out
+
+
+def apply_scaler(df: DataFrame, stats: dict[str, tuple[float, float]], cols: list[str], suffix: str = "_z") -> DataFrame:
+    """(x - mean) / deviation with the training statistics as literals in the projection."""
+    return df.select(*df.columns, *[((F.col(c).cast("double") - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c + suffix)
                                    for c in cols])
 
 

@@ -12,6 +12,7 @@ from courtside.operators import form
 from courtside.operators import games as g
 from courtside.plans import matchups as mjobs
 from courtside.session import materialize, work_folder
+from courtside.operators.summaries import one_row
 from courtside.sources.tables import read_table
 
 
@@ -29,8 +30,7 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
               F.max("event_time").alias("last_game"),
               F.sort_array(F.collect_set(F.col("season_year").cast("string"))).alias("seasons"),
               F.avg("home_win").alias("home_win_rate"))
-    # Both sides are one aggregate row each.
-    return s.join(teams, how="inner").select("games", "first_game", "last_game", "seasons", "teams", "home_win_rate")
+    return one_row(s, teams).select("games", "first_game", "last_game", "seasons", "teams", "home_win_rate")
 
 
 def sentiment_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import news
 from courtside.operators.teams import directory_teams, league_keyword_sets, team_keywords as keywords_of
+from courtside.operators.summaries import one_row
 from courtside.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-01"
@@ -109,8 +110,7 @@ def sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("league", "team_abbr").alias("teams"),
         F.avg("avg_sentiment").alias("mean_daily"), F.min("avg_sentiment").alias("min_daily"),
         F.max("avg_sentiment").alias("max_daily"))
-    # Both sides are single aggregate rows, so this join pairs one row with one row.
-    return m.join(d, how="inner")
+    return one_row(m, d)
 
 
 def injury_signals(spark: SparkSession, folder: str) -> DataFrame:
