@@ -51,9 +51,11 @@ def sentiment_asof(games: DataFrame, candidates: DataFrame) -> DataFrame:
     return g.drop("_gdate")
 
 
-def attach_sides(team_rows: DataFrame, columns: list[str], key: str = "game_id") -> DataFrame:
-    """One row per game with ``home_<c>`` and ``away_<c>`` for each team-row column, by one aggregation."""
-    aggs = []
+def attach_sides(team_rows: DataFrame, columns: list[str], key: str = "game_id",
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per game with ``home_<c>`` and ``away_<c>`` for each team-row column, by one aggregation.
+    ``carry`` names columns set on one of the two rows only (NULL on the other), kept as they are."""
+    aggs = [F.first(c, ignorenulls=True).alias(c) for c in carry]
     for c in columns:
         aggs.append(F.first(F.when(F.col("is_home"), F.col(c)), ignorenulls=True).alias(f"home_{c}"))
         aggs.append(F.first(F.when(~F.col("is_home"), F.col(c)), ignorenulls=True).alias(f"away_{c}"))

@@ -47,10 +47,16 @@ def results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_form(games: DataFrame, partition=form.TEAM_KEYS) -> DataFrame:
-    """Games with each side's pre-game form (``home_*``/``away_*``)."""
-    pf = form.pregame_features(form.team_games(games), partition)
-    sides = mu.attach_sides(pf, FORM_COLUMNS)
-    return games.join(sides, "game_id")
+    """Games with each side's pre-game form (``home_*``/``away_*``).
+
+    The game row rides along on its home team row as one struct (NULL on the away row), so the two
+    team rows fold back into one game row with the game's own columns by the same aggregation that
+    attaches the sides: the games are read once, with no join back to them."""
+    g = games.where(F.col("game_id").isNotNull()).withColumn("_game", F.struct(*games.columns))
+    tg = form.team_games(g, carry=("_game",)).withColumn("_game", F.when(F.col("is_home"), F.col("_game")))
+    pf = form.pregame_features(tg, partition)
+    sides = mu.attach_sides(pf, FORM_COLUMNS, carry=("_game",))
+    return sides.select("_game.*", *[c for c in sides.columns if c not in ("game_id", "_game")])
 
 
 def candidates(spark: SparkSession, folder: str) -> DataFrame:
