@@ -38,17 +38,23 @@ def sentiment_candidates(daily: DataFrame, lookback: int = 7, min_lag_days: int
 
 def sentiment_asof(games: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``{side}_sentiment`` and ``{side}_news_volume`` to games (league_slug, event_time and team
-    abbreviations); 0 and 0 without any daily row in range."""
-    g = games.withColumn("_gdate", F.to_date("event_time"))
-    for side in ("home", "away"):
-        c = candidates.select(
-            F.col("league").alias("_l"), F.col("team_abbr").alias("_t"), F.col("lookup_date").alias("_d"),
-            F.col("sentiment").alias(f"{side}_sentiment"), F.col("news_volume").alias(f"{side}_news_volume"))
-        g = g.join(c, (g["league_slug"] == c["_l"]) & (g[f"{side}_team_abbrev"] == c["_t"]) & (g["_gdate"] == c["_d"]),
-                   "left").drop("_l", "_t", "_d")
-        g = (g.withColumn(f"{side}_sentiment", F.coalesce(F.col(f"{side}_sentiment"), F.lit(0.0)))
-              .withColumn(f"{side}_news_volume", F.coalesce(F.col(f"{side}_news_volume"), F.lit(0.0))))
-    return g.drop("_gdate")
+    abbreviations); 0 and 0 without any daily row in range.
+
+    Both sides are looked up by one join: each game gives two narrow (game, side, league, team, day)
+    rows, these join the candidates once, fold back to one row per game, and that row joins the games on
+    game id (games coming from a per-game aggregation are already partitioned that way)."""
+    day = F.to_date("event_time")
+    keys = games.select("game_id", F.inline(F.array(*[
+        F.struct(F.lit(side == "home").alias("_home"), F.col("league_slug").alias("_l"),
+                 F.col(f"{side}_team_abbrev").alias("_t"), day.alias("_d")) for side in ("home", "away")])))
+    c = candidates.select(F.col("league").alias("_l"), F.col("team_abbr").alias("_t"), F.col("lookup_date").alias("_d"),
+                          "sentiment", "news_volume")
+    found = keys.join(c, ["_l", "_t", "_d"]).groupBy("game_id").agg(*[
+        F.first(F.when(F.col("_home") == (side == "home"), F.col(col)), ignorenulls=True).alias(f"{side}_{col}")
+        for side in ("home", "away") for col in ("sentiment", "news_volume")])
+    out = games.join(found, "game_id", "left")
+    return out.select(*games.columns, *[F.coalesce(F.col(f"{side}_{col}"), F.lit(0.0)).alias(f"{side}_{col}")
+                                        for side in ("home", "away") for col in ("sentiment", "news_volume")])
 
 
 def attach_sides(team_rows: DataFrame, columns: list[str], key: str = "game_id",
