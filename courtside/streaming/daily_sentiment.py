@@ -74,9 +74,11 @@ def run(spark: SparkSession, source: str, league_sets: DataFrame, lexicon: DataF
     stream = reader.parquet(source)
     sets = league_sets.cache()
 
+    writer = versioned.Writer(spark, table_root)
+
     def apply(batch: DataFrame, batch_id: int):
         state = versioned.read_latest(spark, table_root, below=batch_id, schema=STATE_SCHEMA)
-        versioned.write_version(merge(state, partial_sums(batch, sets, lexicon)), table_root, batch_id)
+        writer.write(merge(state, partial_sums(batch, sets, lexicon)), batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

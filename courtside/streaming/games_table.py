@@ -61,9 +61,11 @@ def run(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
+    writer = versioned.Writer(spark, table_root)
+
     def apply(batch: DataFrame, batch_id: int):
         state = versioned.read_latest(spark, table_root, below=batch_id, schema=STATE_SCHEMA)
-        versioned.write_version(merge(state, reduce_fetches(batch)), table_root, batch_id)
+        writer.write(merge(state, reduce_fetches(batch)), batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -4,6 +4,10 @@ Micro-batch ``k`` reads the newest complete version below ``k``, merges its rows
 ``k``. A batch that runs again after a failure (Structured Streaming replays the same input for the
 same batch id) rewrites the same version from the same predecessor, so nothing is lost or counted
 twice. A version is complete once Spark's job commit has written its ``_SUCCESS`` marker.
+
+A ``Writer`` keeps the table from growing with the number of batches: after writing version ``k`` it
+removes the versions below ``k - 1`` that it wrote itself in this run (a replay of batch ``k`` needs only
+version ``k - 1``). Versions left by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -51,3 +55,26 @@ def write_version(df: DataFrame, root: str, number: int) -> str:
     path = version_path(root, number)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def remove_version(spark: SparkSession, root: str, number: int) -> None:
+    fs, jvm = _fs(spark, root)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(version_path(root, number)), True)
+
+
+class Writer:
+    """Writes the versions of one run and keeps only the newest two of them."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark, self.root, self.keep = spark, root, max(2, keep)
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, number: int) -> str:
+        path = write_version(df, self.root, number)
+        if number not in self.written:
+            self.written.append(number)
+        newest = max(self.written)
+        for old in [v for v in self.written if v <= newest - self.keep]:
+            remove_version(self.spark, self.root, old)
+            self.written.remove(old)
+        return path

@@ -87,3 +87,15 @@ def test_replayed_batch_rewrites_the_same_version(spark):
     assert versioned.versions(spark, root) == [0, 1]
     assert sorted(tuple(r) for r in versioned.read_latest(spark, root).collect()) == [("x", 1), ("y", 2)]
     assert sorted(tuple(r) for r in versioned.read_latest(spark, root, below=1).collect()) == [("x", 1)]
+
+
+def test_writer_keeps_two_of_its_own_versions(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    df = spark.createDataFrame([("x", 1)], "k string, n int")
+    # A version left by an earlier run stays.
+    versioned.write_version(df, root, 0)
+    w = versioned.Writer(spark, root)
+    for k in range(1, 6):
+        w.write(df, k)
+    w.write(df, 5)
+    assert versioned.versions(spark, root) == [0, 4, 5]
