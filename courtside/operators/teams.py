@@ -59,16 +59,26 @@ def team_keywords(teams: DataFrame) -> DataFrame:
                         "display_name")
 
 
+def minimal_keywords(keywords: Column) -> Column:
+    """The keywords that contain no other keyword of the list.
+
+    For "is any keyword a substring of the text" the dropped ones never decide: a keyword holding
+    another one (``boston celtics`` holds ``boston``, which holds ``bos``) can only be found where the
+    shorter one is found too. Matching checks fewer keywords with the same answer."""
+    return F.filter(keywords, lambda k: ~F.exists(keywords, lambda o: (o != k) & F.contains(k, o)))
+
+
 def league_keyword_sets(keywords: DataFrame) -> DataFrame:
-    """One row per league: its teams ordered by abbreviation, each with its keywords and match names.
+    """One row per league: its teams ordered by abbreviation, each with the keywords and match names
+    needed to decide whether any of them is a substring of a text (see ``minimal_keywords``).
 
     This is the small side of the article-to-team match: one row per league, so an article meets only
     the teams of its own league and the join is an equi-join on the league.
     """
     item = F.struct(
         F.col("abbreviation").alias("abbreviation"), F.col("team_id").alias("team_id"),
-        F.col("keywords").alias("keywords"),
-        _nonempty_lower([F.col("display_name"), F.col("abbreviation")]).alias("names"),
+        minimal_keywords(F.col("keywords")).alias("keywords"),
+        minimal_keywords(_nonempty_lower([F.col("display_name"), F.col("abbreviation")])).alias("names"),
     )
     return keywords.groupBy("league").agg(F.array_sort(F.collect_list(item)).alias("teams"))
 
