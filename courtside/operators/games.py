@@ -312,12 +312,12 @@ __all__ = [
 PLAYED_RULES = ("status", "final", "positive_scores", "scores_present")
 
 
-def completed_games(games: DataFrame, rule: str = "status") -> DataFrame:
-    """Games that count as played under ``rule``.
+def played(rule: str = "status") -> Column:
+    """Whether a game counts as played under ``rule`` (never NULL).
 
     ``status``: the status is not an unplayed one (a NULL status counts as played); ``final``: status
     Final with both scores; ``positive_scores``: both scores above 0; ``scores_present``: both scores
-    non-NULL. ``games`` has status, home_score and away_score."""
+    non-NULL. Reads status, home_score and away_score."""
     both = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     if rule == "status":
         keep = F.coalesce(~F.col("status").isin(*UNPLAYED), F.lit(True))
@@ -329,7 +329,19 @@ def completed_games(games: DataFrame, rule: str = "status") -> DataFrame:
         keep = both
     else:
         raise ValueError(f"unknown rule {rule!r}; expected one of {PLAYED_RULES}")
-    return games.where(F.coalesce(keep, F.lit(False)))
+    return F.coalesce(keep, F.lit(False))
+
+
+def completed_games(games: DataFrame, rule: str = "status") -> DataFrame:
+    """Games that count as played under ``rule`` (see ``played``)."""
+    return games.where(played(rule))
+
+
+def played_rules(files: DataFrame) -> DataFrame:
+    """Each current game with its status, integer scores and one flag per reading of "played"."""
+    cur = current_summaries(files)
+    return cur.select("game_id", "status", "home_score", "away_score",
+                      *[played(r).alias(f"played_{r}") for r in PLAYED_RULES])
 
 
 def games_in_order(games: DataFrame, ts: str = "event_time", first: int | None = None,

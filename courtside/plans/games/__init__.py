@@ -43,6 +43,11 @@ def game_details(spark: SparkSession, folder: str) -> DataFrame:
     return g.game_details(_files(spark, folder))
 
 
+def played_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current game with a flag for each of the four readings of a played game."""
+    return g.played_rules(_files(spark, folder))
+
+
 def scheduled_games(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Games listed on one requested scoreboard day, with both teams."""
     return g.scheduled_games(_files(spark, folder), day)
