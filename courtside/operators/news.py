@@ -129,11 +129,16 @@ def lexicon_scores(articles: DataFrame, lexicon: DataFrame, carry: tuple[str, ..
     # The position of the last contrast word; tokens before it weigh half, after it one and a half.
     last_but = F.when(F.array_contains("_tok", "but"),
                       F.size("_tok") - F.array_position(F.reverse("_tok"), "but") + 1).otherwise(F.lit(0))
-    pairs = F.transform("_tok", lambda t, i: F.struct(
-        t.alias("tok"), F.get(F.col("_tok"), i - 1).alias("prev"), (i + 1).alias("i"),
-        F.get(F.col("_raw"), i).alias("raw")))
+    # Each token with the token before it and its original spelling, zipped from shifted copies of the
+    # token arrays (no per-element lambda). An article without tokens keeps one row with no token.
+    n = F.size("_tok")
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice("_tok", 1, F.greatest(n - 1, F.lit(0))))
+    raw = F.slice("_raw", 1, n)
+    zipped = F.arrays_zip(F.col("_tok").alias("tok"), prev.alias("prev"), raw.alias("raw"))
     x = a.select(*keys, *carry, "_bangs", "_all_caps", last_but.alias("_but"),
-                 F.posexplode_outer(pairs).alias("_p", "p")).drop("_p")
+                 F.posexplode_outer(zipped).alias("_p", "p"))
+    x = x.withColumn("p", F.struct(F.col("p.tok").alias("tok"), F.col("p.prev").alias("prev"),
+                                   (F.col("_p") + 1).alias("i"), F.col("p.raw").alias("raw"))).drop("_p")
     words, mods = _lexicon_parts(lexicon)
     x = (x.join(words, x["p.tok"] == words["w_token"], "left")
           .join(mods, x["p.prev"] == mods["m_token"], "left"))
