@@ -248,7 +248,8 @@ def matchup_frame(matchups: DataFrame, team_cards_df: DataFrame, results_df: Dat
         mu.same(F.col("home_division"), F.col("away_division")).alias("same_division"),
         cal["month"].alias("month"), cal["day_of_week"].alias("day_of_week"), cal["is_weekend"].alias("is_weekend"),
         season_progress_monthly(ts_col).alias("season_progress"),
-        # Rest is not known for a requested matchup; the reference features fix these values.
+        # Rest is not known for a requested matchup, so the matchup features carry fixed values: one day
+        # of rest on each side and no back-to-back.
         F.lit(1).alias("days_rest_home"), F.lit(1).alias("days_rest_away"), F.lit(False).alias("is_back_to_back"),
     )
     if results_df is not None:

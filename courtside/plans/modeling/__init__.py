@@ -202,9 +202,9 @@ def _ensemble(spark: SparkSession, d: DataFrame, res: list[dict], select_on: str
     ranked = sorted(range(len(ok)), key=lambda i: (-(ok[i]["validation_accuracy"] or 0.0), i))
     best = ok[ranked[0]]
     top = [ok[i]["model"] for i in ranked[:3]]
-    judge = d.where(F.col("split") == select_on)
-    vote = tr.vote_accuracy(top, judge) if len(top) >= 2 else {"accuracy": None, "auc": None}
-    best_acc = tr.evaluate(best["model"], judge)["accuracy"]
+    held_out = d.where(F.col("split") == select_on)
+    vote = tr.vote_accuracy(top, held_out) if len(top) >= 2 else {"accuracy": None, "auc": None}
+    best_acc = tr.evaluate(best["model"], held_out)["accuracy"]
     use_vote = vote["accuracy"] is not None and vote["accuracy"] > best_acc
     return best, top, vote, best_acc, use_vote
 
