@@ -241,9 +241,11 @@ def injury_reports(signals: DataFrame, league_sets: DataFrame) -> DataFrame:
                      league_sets)
     first_team = F.get(F.filter(F.col("teams"), lambda t: F.exists(
         t["names"], lambda k: F.contains(F.col("_text"), k))), 0)
-    a = a.withColumn("_team", first_team).where(F.col("_team").isNotNull())
+    # An article without a named team gives no rows. The test sits inside the explode rather than in a
+    # filter, which Spark would push below the projection and so run the team lookup twice.
+    a = a.withColumn("_team", first_team)
     return a.select(
-        "snapshot_file", "position", F.explode("keywords").alias("keyword"),
+        "snapshot_file", "position", F.explode(F.when(F.col("_team").isNotNull(), F.col("keywords"))).alias("keyword"),
         F.col("_team.team_id").alias("team_id"), F.col("published_date").alias("report_date"),
         "severity", "headline",
     )
