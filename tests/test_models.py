@@ -125,3 +125,29 @@ def test_predict_games_job(spark, data_root):
         assert 0.0 <= r["home_win_probability"] <= 1.0
         assert r["confidence"] >= 0.5
         assert r["predicted_winner"] == (r["home_team_name"] if r["home_win_probability"] >= 0.5 else r["away_team_name"])
+
+
+def test_cross_validate_folds_and_summary(spark, table):
+    from courtside.models import splits
+    train = splits.stratified_folds(table.where("split = 'train'"), "label", "game_id", 3, 42)
+    res = tr.cross_validate(train, FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
+    assert [r["fold"] for r in res] == [0, 1, 2]
+    assert all(r["accuracy"] > 0.8 for r in res)
+    s = tr.fold_summary(res)
+    accs = [r["accuracy"] for r in res]
+    assert s["mean_accuracy"] == pytest.approx(sum(accs) / 3)
+    assert s["std_accuracy"] == pytest.approx((sum((a - s["mean_accuracy"]) ** 2 for a in accs) / 3) ** 0.5)
+
+
+def test_grid_search_prefers_the_better_candidate_and_reports_failures(spark, table):
+    from courtside.models import splits
+    train, val = table.where("split = 'train'"), table.where("split = 'test'")
+    folds = splits.expanding_folds(train, ["game_id"], 3)
+    # An extremely strong penalty flattens the model to a constant guess, so the first candidate loses.
+    grid = [{"C": 1e-9, "penalty": "l1"}, {"C": 1.0, "penalty": "l2"}]
+    got = tr.grid_search(folds, train, val, FEATURES, "logistic", grid)
+    assert got["error"] is None
+    assert got["params"] == grid[1]
+    assert got["validation_accuracy"] > 0.8
+    bad = tr.grid_search(folds, train, val, FEATURES, "random_forest", [{"trees": 0, "depth": 3, "min_leaf": 1}])
+    assert bad["model"] is None and bad["error"]
