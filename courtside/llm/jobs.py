@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import pieces, simhash
+from courtside.llm import decontamination, pieces, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document, and the smallest document id of its group of near duplicates."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least half the words of a benchmark test, with the share that they hold."""
+    return decontamination.leaked_tests(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

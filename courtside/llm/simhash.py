@@ -28,8 +28,8 @@ from courtside.session import materialize
 SEED = 42
 #: Bits of a variant that key the shuffle: 12 of each half.
 KEY = sum(1 << i for half in (0, 32) for i in range(half, half + 12))
-#: Fingerprints whose variants are laid out at once.
-ROWS = 8192
+#: Variants laid out at once, unless one value of the key alone holds more.
+VARIANTS = 1 << 18
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -39,7 +39,8 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
         return 0
     rows = zip(*(words[i:] for i in range(shingle)), strict=False) if len(words) >= shingle else [words]
     hashes = np.array([xxhash.xxh64_intdigest(b" ".join(row), SEED) for row in rows], ">u8")
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(0)
+    ones = sum(np.unpackbits(hashes[i:i + 4096].view(np.uint8).reshape(-1, 8), axis=1).sum(0)
+               for i in range(0, len(hashes), 4096))
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
@@ -106,37 +107,37 @@ def links(marks: DataFrame, distance: int = 3) -> DataFrame:
                                              .otherwise(F.array(*odd))))
              .select("fingerprint", F.col("fingerprint").bitwiseAND(F.lit(KEY)).bitwiseXOR(F.col("change")).alias("key")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+    # Variants of one row: by the number of ones being even, and the key bits changed.
+    sizes = np.array([[max((len(m) for k, m in own.items() if k.bit_count() == n), default=0) for n in range(3)]
+                      for own in masks])
 
-        def out(rows: np.ndarray) -> pa.RecordBatch:
-            found = _meet(rows[0], rows[1], masks, distance).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+    def out(rows: np.ndarray) -> pa.RecordBatch:
+        found = _meet(rows[0], rows[1], masks, distance).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 0), np.uint64)
         for batch in batches:
-            held.append(np.stack([c.to_numpy().view(np.uint64) for c in batch.columns]))
-            if sum(h.shape[1] for h in held) >= ROWS:
-                rows = np.concatenate(held, 1)
-                # The last key may go on in the next batch.
-                whole = int(np.flatnonzero(rows[1] != rows[1, -1])[-1]) + 1 if rows[1, 0] != rows[1, -1] else 0
-                for part in _between_keys(rows[:, :whole]):
-                    yield out(part)
-                held = [rows[:, whole:]]
-        for part in _between_keys(np.concatenate(held, 1) if held else np.zeros((2, 0), np.uint64)):
-            yield out(part)
+            held = np.concatenate([held, [c.to_numpy().view(np.uint64) for c in batch.columns]], 1)
+            # The last key may go on in the next batch.
+            whole = int(np.searchsorted(held[1].view(np.int64), held[1, -1:].view(np.int64)[0])) if held.size else 0
+            yield from map(out, _between_keys(held[:, :whole], sizes))
+            held = held[:, whole:]
+        yield from map(out, _between_keys(held, sizes))
 
     return shown.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
 
 
-def _between_keys(rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut rows sorted by key into parts of about ``ROWS`` that hold whole keys."""
-    starts = np.flatnonzero(np.r_[True, rows[1, 1:] != rows[1, :-1]]) if rows.shape[1] else np.zeros(0, int)
-    first = 0
-    while first < rows.shape[1]:
-        later = np.searchsorted(starts, first + ROWS)
-        last = int(starts[later]) if later < len(starts) else rows.shape[1]
+def _between_keys(rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut rows sorted by key into parts of about ``VARIANTS`` variants that hold whole keys."""
+    if not rows.size:
+        return
+    even = np.bitwise_count(rows[0]) % 2 == 0
+    total = np.cumsum(sizes[even.astype(int), np.bitwise_count((rows[0] ^ rows[1]) & np.uint64(KEY))])
+    starts = np.flatnonzero(np.r_[True, rows[1, 1:] != rows[1, :-1]])
+    cuts = np.unique((total[starts] // VARIANTS), return_index=True)[1]
+    for first, last in zip(starts[cuts], [*starts[cuts[1:]], rows.shape[1]], strict=True):
         yield rows[:, first:last]
-        first = last
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
