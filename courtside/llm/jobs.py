@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, pieces, simhash
+from courtside.llm import decontamination, masked_lm, pieces, quality_model, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,33 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least half the words of a benchmark test, with the share that they hold."""
     return decontamination.leaked_tests(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_network(spark: SparkSession, folder: str, toxic: int = 1500, clean: int = 3000) -> toxicity.Network:
+    """A network trained on up to so many toxic and clean labelled documents, none of them held out."""
+    labels = _table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id"), 3, 1))
+    docs = _table(spark, folder, "documents")
+    return toxicity.train(*toxicity.labelled_sample(docs, labels, "toxic", {1: toxic, 0: clean}))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, judged by a network that never saw the labels of the held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_network(spark, folder), drop=("text",)).select(
+        "doc_id", toxicity.held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, judged by a model that never saw the labels of the held-out fifth."""
+    held_out = toxicity.held_out(F.col("doc_id"), 5, 0)
+    scored = quality_model.score_quality(_table(spark, folder, "documents"),
+                                         _table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model of all of them."""
+    docs = _table(spark, folder, "documents")
+    return masked_lm.score(docs, masked_lm.train(docs))
