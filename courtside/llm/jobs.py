@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, masked_lm, pieces, quality_model, simhash, toxicity
+from courtside.llm import decontamination, extraction, licenses, masked_lm, pieces, quality_model, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of all of them."""
     docs = _table(spark, folder, "documents")
     return masked_lm.score(docs, masked_lm.train(docs))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names, with the places of the plain license phrases."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    plain = F.filter("statements", lambda s: s["phrase"])
+    label = lambda column: F.array_join(F.sort_array(F.array_distinct(column["label"])), ",")
+    return licenses.license_statements(docs, drop=("text",)).select(
+        "doc_id", "n_words", F.size(plain).cast("long").alias("n_base"),
+        F.array_min(plain["start"]).alias("first_word"), F.array_max(plain["start"]).alias("last_word"),
+        label(plain).alias("base_labels"), label(F.col("statements")).alias("labels"),
+        F.coalesce(F.array_max(F.col("statements")["confidence"]), F.lit(0.0)).alias("score"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return extraction.main_text(pages, extraction.train()).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
