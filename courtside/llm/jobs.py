@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, extraction, licenses, masked_lm, pieces, quality_model, simhash, toxicity
+from courtside.llm import decontamination, extraction, licenses, masked_lm, pieces, private_data, quality_model, quality_rules, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document, and the smallest document id of its group of near duplicates."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return extraction.main_text(pages, extraction.train()).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules of every document, and whether the document is kept."""
+    return quality_rules.check_quality(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "character_distance", "word_distance")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data in every document, and where they stand."""
+    found = private_data.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(joined("base_spans"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))

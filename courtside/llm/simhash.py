@@ -141,20 +141,32 @@ def _between_keys(rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
-                    distance: int = 3) -> DataFrame:
+                    distance: int = 3, also: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs``: its id, its ``fingerprint``, and as ``component_id`` the smallest id it is linked to.
 
     Rows link when their fingerprints differ in at most ``distance`` bits, and groups are the connected
-    components of these links. Texts that are null or without words all have the fingerprint zero and link
-    like any others. A null id never becomes a group's id unless the whole group has none. Repeated rows
-    stay. Other columns are left out.
+    components of these links; ``group`` tells them apart even where rows share ids. Texts that are null or
+    without words all have the fingerprint zero and link like any others. A null id never becomes a group's id
+    unless the whole group has none. Repeated rows stay. Of other columns, those named in ``also`` are kept.
     """
-    marked = materialize(fingerprints(docs.select(F.col(f"`{doc_id}`").alias("doc_id"),
+    columns = [F.col(f"`{c}`") for c in also]
+    marked = materialize(fingerprints(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), *columns,
                                                   F.col(f"`{text}`").alias("text")), shingle=shingle))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     roots = components(links(distinct, distance))
     grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    named = grouped.join(smallest, "group").select("fingerprint", "group", "component_id")
+    return marked.join(named, "fingerprint").select(F.col("doc_id").alias(doc_id), *columns, "fingerprint",
+                                                    "component_id", "group")
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
+                distance: int = 3) -> DataFrame:
+    """The row with the smallest id of each group of near duplicates; repeated rows count as duplicates."""
+    own = docs.withColumns({"_row": F.xxhash64(doc_id, text), "_check": F.xxhash64(text, doc_id)})
+    groups = near_duplicates(own, doc_id, text, shingle, distance, also=("_row", "_check"))
+    chosen = groups.groupBy("group").agg(F.min(F.struct(F.isnull(doc_id), doc_id, "_row", "_check")).alias("first"))
+    return (own.join(chosen.select("first._row", "first._check"), ["_row", "_check"], "left_semi")
+            .dropDuplicates(["_row", "_check"]).select(*docs.columns))
