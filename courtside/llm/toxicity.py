@@ -57,7 +57,7 @@ class Network:
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
         scaled = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        self.p = {"word": scaled(1 << WORD_BITS, SIZE) * 10, "triple": scaled((1 << TRIPLE_BITS) + 1, SIZE) * 60,
+        self.p = {"word": scaled(1 << WORD_BITS, SIZE) * 3, "triple": scaled((1 << TRIPLE_BITS) + 1, SIZE) * 6,
                   "attend": scaled(2 * HIDDEN, HIDDEN), "focus": scaled(HIDDEN, 1), "out": scaled(2 * HIDDEN, 1),
                   "bias": np.full(1, -1, np.float32)}
         for side in "fb":
