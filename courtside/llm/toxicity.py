@@ -30,15 +30,27 @@ class Words:
     """The words of a block of texts as buckets, with the character triples of each."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        hashes, self.starts, self.ends, self.rows = arrays.words(data, offsets)
-        self.buckets = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int32)
+        parts, words = [], 0
+        for first, last in arrays.blocks(offsets):
+            at = offsets[first]
+            *own, starts, ends, rows = self._of_block(data[at:offsets[last]], offsets[first:last + 1] - at)
+            parts.append((*own, starts + at, ends + at, rows[1:] + words))
+            words += len(starts)
+        self.buckets, self.triples, self.starts, self.ends, rows = (
+            np.concatenate(p) for p in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64) for _ in range(5))
+        self.rows = np.r_[0, rows]
+
+    @staticmethod
+    def _of_block(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes, starts, ends, rows = arrays.words(data, offsets)
         own = np.where(arrays.IN_WORD, arrays.LOWER, 0)[data].astype(np.uint32)
         before, after = np.zeros_like(own), np.zeros_like(own)
         before[1:], after[:-1] = own[:-1], own[1:]
-        before[self.starts], after[self.ends - 1] = 0, 0
+        before[starts], after[ends - 1] = 0, 0
         key = (before | own << np.uint32(8) | after << np.uint32(16)) * np.uint32(2654435761)
-        self.triples = (key >> np.uint32(32 - TRIPLE_BITS)).astype(np.int32)
-        self.triples[own == 0] = 1 << TRIPLE_BITS  # the last row of the table stays zero
+        triples = (key >> np.uint32(32 - TRIPLE_BITS)).astype(np.int32)
+        triples[own == 0] = 1 << TRIPLE_BITS  # the last row of the table stays zero
+        return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int32), triples, starts, ends, rows
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Words of all overlapping windows (-1: none), and the row of each window."""
@@ -68,13 +80,12 @@ class Network:
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         self.steps = 0
 
-    def inputs(self, words: Words) -> np.ndarray:
-        """The vector of every word of a block."""
-        if not len(words.starts):
-            return np.zeros((0, 2 * SIZE), np.float32)
-        triples = np.add.reduceat(self.p["triple"][words.triples], words.starts, axis=0)
-        return np.concatenate([self.p["word"][words.buckets],
-                               triples / (words.ends - words.starts)[:, None].astype(np.float32)], 1)
+    def inputs(self, words: Words, first: int, last: int) -> np.ndarray:
+        """The vectors of some of the words."""
+        starts, ends = words.starts[first:last], words.ends[first:last]
+        triples = np.add.reduceat(self.p["triple"][words.triples[starts[0]:ends[-1]]], starts - starts[0], axis=0)
+        return np.concatenate([self.p["word"][words.buckets[first:last]],
+                               triples / (ends - starts)[:, None].astype(np.float32)], 1)
 
     def _read(self, side: str, given: np.ndarray, real: np.ndarray, keep: list | None) -> np.ndarray:
         """States after each word, for windows of projected words ``given`` (word, window, gate)."""
@@ -107,9 +118,12 @@ class Network:
         return (pooled @ self.p["out"])[:, 0] + self.p["bias"][0]
 
     def all_logits(self, words: Words, windows: np.ndarray, at_once: int = 1024) -> np.ndarray:
-        """Logits of any number of windows, in parts that fit the processor's cache."""
-        inputs = self.inputs(words)
-        return np.concatenate([self.logits(inputs, windows[i:i + at_once]) for i in range(0, len(windows), at_once)])
+        """Logits of any number of windows in text order, in parts that fit the processor's cache."""
+        out = [np.zeros(0, np.float32)]
+        for part in (windows[i:i + at_once] for i in range(0, len(windows), at_once)):
+            first = part[0, 0]
+            out.append(self.logits(self.inputs(words, first, part[-1].max() + 1), np.where(part < 0, -1, part - first)))
+        return np.concatenate(out)
 
     def learn(self, words: Words, windows: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step against the cross-entropy of a batch of windows."""
