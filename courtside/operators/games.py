@@ -63,6 +63,21 @@ def game_summaries(files: DataFrame) -> DataFrame:
     )
 
 
+def until(games: DataFrame, day: str | None) -> DataFrame:
+    """Games played on or before ``day``; all of them, also those without a date, when it is None."""
+    return games if day is None else games.where(F.to_date("event_time") <= F.lit(day).cast("date"))
+
+
+def event_fields(files: DataFrame) -> DataFrame:
+    """Status, date, team ids and integer scores of every event of every fetch, malformed ones included."""
+    cs = competitors()
+    return explode_events(files).select(
+        "file_name", "fetched_at", F.col("position").cast("int").alias("position"), F.col("event.id").alias("game_id"),
+        F.col("event.status.type.description").alias("status"), F.col("event.date").alias("date"),
+        _home(cs)["team"]["id"].alias("home_team_id"), _away(cs)["team"]["id"].alias("away_team_id"),
+        int_text(_home(cs)["score"]).alias("home_score"), int_text(_away(cs)["score"]).alias("away_score"))
+
+
 SUMMARY_COLUMNS = (
     "file_name", "fetched_at", "position", "game_id", "date", "status", "home_team_id", "home_team_name",
     "home_team_abbrev", "home_score", "away_team_id", "away_team_name", "away_team_abbrev", "away_score",

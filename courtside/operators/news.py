@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.calendar import clamp01
 from courtside.functions.parse import file_date, iso_utc, prefix_before
-from courtside.operators.joins import bounded_broadcast
 
 ARTICLE_KEY = ("snapshot_file", "position")
 # Maximal runs of letters or apostrophes.
@@ -60,7 +59,7 @@ def article_rows(news: DataFrame) -> DataFrame:
 
 
 def _league_join(articles: DataFrame, league_sets: DataFrame) -> DataFrame:
-    sets = bounded_broadcast(league_sets.select(F.col("league").alias("_league"), "teams"))
+    sets = league_sets.select(F.col("league").alias("_league"), "teams")
     return articles.join(sets, articles["league"] == sets["_league"], "left").drop("_league")
 
 
@@ -94,11 +93,11 @@ def team_articles(articles: DataFrame, league_sets: DataFrame) -> DataFrame:
 
 
 def _lexicon_parts(lexicon: DataFrame):
-    words = bounded_broadcast(lexicon.where(F.col("kind") == "word").select(
+    words = lexicon.where(F.col("kind") == "word").select(
         F.col("token").alias("w_token"), F.col("valence").alias("w_valence"),
-        F.col("polarity").alias("w_polarity"), F.col("subjectivity").alias("w_subjectivity")))
-    mods = bounded_broadcast(lexicon.where(F.col("kind").isin("degree", "negator")).select(
-        F.col("token").alias("m_token"), F.col("kind").alias("m_kind"), F.col("intensity").alias("m_intensity")))
+        F.col("polarity").alias("w_polarity"), F.col("subjectivity").alias("w_subjectivity"))
+    mods = lexicon.where(F.col("kind").isin("degree", "negator")).select(
+        F.col("token").alias("m_token"), F.col("kind").alias("m_kind"), F.col("intensity").alias("m_intensity"))
     return words, mods
 
 
@@ -134,20 +133,29 @@ def lexicon_scores(articles: DataFrame, lexicon: DataFrame, carry: tuple[str, ..
     n = F.size("_tok")
     prev = F.concat(F.array(F.lit(None).cast("string")), F.slice("_tok", 1, F.greatest(n - 1, F.lit(0))))
     raw = F.slice("_raw", 1, n)
-    zipped = F.arrays_zip(F.col("_tok").alias("tok"), prev.alias("prev"), raw.alias("raw"))
+    earlier = [F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), k), F.col("_tok")), 1, n) for k in (2, 3)]
+    zipped = F.arrays_zip(F.col("_tok").alias("tok"), prev.alias("prev"), raw.alias("raw"),
+                          earlier[0].alias("prev2"), earlier[1].alias("prev3"))
     x = a.select(*keys, *carry, "_bangs", "_all_caps", last_but.alias("_but"),
                  F.posexplode_outer(zipped).alias("_p", "p"))
     x = x.withColumn("p", F.struct(F.col("p.tok").alias("tok"), F.col("p.prev").alias("prev"),
-                                   (F.col("_p") + 1).alias("i"), F.col("p.raw").alias("raw"))).drop("_p")
+                                   (F.col("_p") + 1).alias("i"), F.col("p.raw").alias("raw"),
+                                   F.col("p.prev2").alias("prev2"), F.col("p.prev3").alias("prev3"))).drop("_p")
     words, mods = _lexicon_parts(lexicon)
     x = (x.join(words, x["p.tok"] == words["w_token"], "left")
           .join(mods, x["p.prev"] == mods["m_token"], "left"))
+    # A negator two or three tokens back still turns the valence: "not very great".
+    for k in (2, 3):
+        back = mods.where(F.col("m_kind") == "negator").select(F.col("m_token").alias(f"n{k}_token"),
+                                                               F.col("m_intensity").alias(f"n{k}_intensity"))
+        x = x.join(back, F.col(f"p.prev{k}") == F.col(f"n{k}_token"), "left")
     # A lexicon word with a missing score scores 0; a modifier with a missing intensity leaves it as is.
     pol = clamp01_signed(F.coalesce(F.col("w_polarity"), F.lit(0.0)) * F.coalesce(F.col("m_intensity"), F.lit(1.0)))
     # Compound valence of one token: modifier, capitals emphasis and contrast weight.
     raw_is_caps = (F.col("p.raw") == F.upper(F.col("p.raw"))) & (F.col("p.raw") != F.lower(F.col("p.raw")))
     v = F.when(F.col("w_token").isNotNull(), F.coalesce(F.col("w_valence"), F.lit(0.0))) \
-        * F.coalesce(F.col("m_intensity"), F.lit(1.0))
+        * F.coalesce(F.col("m_intensity"), F.lit(1.0)) \
+        * F.coalesce(F.col("n2_intensity"), F.lit(1.0)) * F.coalesce(F.col("n3_intensity"), F.lit(1.0))
     v = F.when(raw_is_caps & ~F.col("_all_caps"), v + F.signum(v) * F.lit(CAPS_BOOST)).otherwise(v)
     v = v * F.when(F.col("_but") == 0, 1.0).when(F.col("p.i") < F.col("_but"), 0.5) \
         .when(F.col("p.i") > F.col("_but"), 1.5).otherwise(1.0)
@@ -260,7 +268,6 @@ def injury_impact(reports: DataFrame, teams: DataFrame, as_of) -> DataFrame:
     r = reports.where((F.col("report_date") <= day) & (age <= 14)).select(
         "team_id", (weight * F.greatest(F.lit(0.1), 1 - age / 14.0)).alias("w"))
     per = r.groupBy("team_id").agg(F.count(F.lit(1)).alias("reports"), F.sum("w").alias("burden"))
-    per = bounded_broadcast(per)
     t = teams.select("team_id").distinct()
     j = t.join(per, "team_id", "left")
     return j.select("team_id", F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),

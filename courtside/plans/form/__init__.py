@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from courtside.functions.calendar import calendar_columns, clamp01, season_label, season_progress_fixed, season_start_year
 from courtside.operators import form
 from courtside.operators.games import game_results_full
-from courtside.operators.joins import bounded_broadcast
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_scoreboards, read_table
 
 
 def results(spark: SparkSession, folder: str) -> DataFrame:
-    return game_results_full(read_table(spark, folder, "scoreboard_files"))
+    return game_results_full(read_scoreboards(spark, folder))
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +78,7 @@ def with_season_context(games: DataFrame, seasons: DataFrame, ts: str = "event_t
 
     The calendar is a handful of rows per season; it is joined by season name after a size check.
     """
-    cal = bounded_broadcast(seasons.select(F.col("season").alias("_season"), "start_date", "end_date"))
+    cal = seasons.select(F.col("season").alias("_season"), "start_date", "end_date")
     g = games.withColumn("season", season_label(season_start_year(F.col(ts))))
     g = g.join(cal, g["season"] == cal["_season"], "left")
     days = F.datediff(F.to_date(F.col(ts)), F.col("start_date"))

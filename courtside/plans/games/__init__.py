@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import events as ev
 from courtside.operators import games as g
-from courtside.operators.joins import bounded_broadcast
-from courtside.operators.teams import directory_rows
-from courtside.sources.tables import read_table
+from courtside.operators.teams import directory_entries
+from courtside.sources.tables import read_scoreboards, read_table
 
 DEFAULT_DAY = "2024-03-05"
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "scoreboard_files")
+def _files(spark: SparkSession, folder: str, *details: str) -> DataFrame:
+    return read_scoreboards(spark, folder, *details)
 
 
 def scoreboard_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,8 +23,9 @@ def scoreboard_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def scoreboard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and events that cannot yield a game, with the first reason that applies."""
-    ids = directory_rows(read_table(spark, folder, "team_directory")).select("team_id").distinct()
-    return ev.quarantine(_files(spark, folder), bounded_broadcast(ids))
+    entries = directory_entries(read_table(spark, folder, "team_directory"))
+    ids = entries.select("team.id").where("id is not null").distinct().withColumnRenamed("id", "team_id")
+    return ev.quarantine(_files(spark, folder), ids)
 
 
 def game_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,22 +55,22 @@ def scheduled_games(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) ->
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Team box statistics of current events, one row per statistic, text values kept."""
-    return g.box_stats(_files(spark, folder))
+    return g.box_stats(_files(spark, folder, "statistics"))
 
 
 def box_stats_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Wide box statistics per game; a game with any non-numeric statistic is dropped."""
-    return g.box_stats_strict(_files(spark, folder))
+    return g.box_stats_strict(_files(spark, folder, "statistics"))
 
 
 def period_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of each side in each period of current events."""
-    return g.period_scores(_files(spark, folder))
+    return g.period_scores(_files(spark, folder, "linescores"))
 
 
 def game_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """First listed leader of each category for each side of current events."""
-    return g.game_leaders(_files(spark, folder)).drop("event_time")
+    return g.game_leaders(_files(spark, folder, "leaders")).drop("event_time")
 
 
 __all__ = [

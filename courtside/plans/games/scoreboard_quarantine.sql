@@ -1,5 +1,5 @@
 WITH {{events}}, {{directory}},
-ids AS (SELECT DISTINCT team.id AS team_id FROM dir_entries WHERE team.id IS NOT NULL AND team.abbreviation IS NOT NULL),
+ids AS (SELECT DISTINCT team.id AS team_id FROM dir_entries WHERE team.id IS NOT NULL),
 docs AS (
   SELECT file_name, fetched_at, NULL::INTEGER AS position, NULL::VARCHAR AS event_id,
          CASE WHEN corrupt_record IS NOT NULL THEN 'corrupt' ELSE 'no_events' END AS reason

@@ -13,11 +13,10 @@ from courtside.operators import games as g
 from courtside.operators import matchups as mu
 from courtside.operators import team_stats as ts
 from courtside.functions.parse import iso_utc
-from courtside.operators.joins import bounded_broadcast
 from courtside.plans import news as news_jobs
 from courtside.plans import teams as team_jobs
 from courtside.plans.form import with_season_context
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_scoreboards, read_table
 
 # Weight of team sentiment in the confidence score: win share + weight x sentiment.
 CONFIDENCE_WEIGHT = 0.05
@@ -43,7 +42,7 @@ ML_FEATURES = ML_COLUMNS[5:39]
 
 
 def results(spark: SparkSession, folder: str) -> DataFrame:
-    return g.game_results_full(read_table(spark, folder, "scoreboard_files"))
+    return g.game_results_full(read_scoreboards(spark, folder))
 
 
 def with_form(games: DataFrame, partition=form.TEAM_KEYS) -> DataFrame:
@@ -117,9 +116,8 @@ def processed_games(spark: SparkSession, folder: str) -> DataFrame:
 
     Games whose box statistics are not all numeric are left out before any history is computed.
     """
-    files = read_table(spark, folder, "scoreboard_files")
-    strict_ids = g.box_stats_strict(files).select("game_id")
-    r = g.game_results_full(files).join(strict_ids, "game_id", "left_semi")
+    strict_ids = g.box_stats_strict(read_scoreboards(spark, folder, "statistics")).select("game_id")
+    r = results(spark, folder).join(strict_ids, "game_id", "left_semi")
     x = with_season_context(with_form(r), read_table(spark, folder, "season_calendar"))
     cal = calendar_columns(F.col("event_time"))
     return x.select(
@@ -148,7 +146,7 @@ def matchup_profiles(spark: SparkSession, folder: str, as_of: str = news_jobs.DE
     feats = team_jobs.features(spark, folder, as_of).select(
         "team_id", "conference", "division", "news_sentiment")
     m = mu.join_sides(requests(spark, folder).select("game_id", "home_team_id", "away_team_id"),
-                      bounded_broadcast(feats))
+                      feats)
     return m.select(
         "game_id", "home_team_id", "away_team_id", "home_conference", "away_conference",
         mu.same(F.col("home_conference"), F.col("away_conference")).alias("same_conference"),
@@ -174,7 +172,7 @@ DIFF_COLUMNS = ["win_pct_differential", "offensive_differential", "defensive_dif
 def matchup_differentials(spark: SparkSession, folder: str) -> DataFrame:
     """Differences in win share, offence, defence, pace, recent form and streak per requested matchup."""
     m = mu.join_sides(requests(spark, folder).select("game_id", "home_team_id", "away_team_id"),
-                      bounded_broadcast(team_form_card(spark, folder)))
+                      team_form_card(spark, folder))
     return mu.differentials(m).select("game_id", *DIFF_COLUMNS)
 
 
@@ -184,24 +182,25 @@ def matchup_history(spark: SparkSession, folder: str) -> DataFrame:
     hist = tg.groupBy("team_id").agg(F.avg("win").alias("hist_win_pct"), F.avg("score").alias("hist_avg_for"),
                                      F.avg("allowed").alias("hist_avg_against"))
     m = mu.join_sides(requests(spark, folder).select("game_id", "home_team_id", "away_team_id"),
-                      bounded_broadcast(hist))
+                      hist)
     return m.select("game_id", "home_hist_win_pct", "home_hist_avg_for", "home_hist_avg_against",
                     "away_hist_win_pct", "away_hist_avg_for", "away_hist_avg_against")
 
 
 def cards(spark: SparkSession, folder: str, as_of: str = news_jobs.DEFAULT_AS_OF) -> DataFrame:
     """Everything known about each team: profile, rates, box averages, consistency, conference record,
-    streaks, top scorer, news sentiment and injury burden at ``as_of``. One row per directory team."""
+    streaks, top scorer, news sentiment and injury burden at ``as_of``. Games after that day do not count. One row per directory
+    team."""
     directory = team_jobs.directory(spark, folder)
-    agg = team_jobs.aggregates(spark, folder)
+    agg = team_jobs.aggregates(spark, folder, as_of)
     rates = ts.team_rates(ts.team_totals(agg, directory))
-    streaks = form.season_summaries(form.team_games(results(spark, folder)))
+    streaks = form.season_summaries(form.team_games(g.until(results(spark, folder), as_of)))
     prof = team_jobs.team_profiles(spark, folder)
     news = news_jobs.news_by_team(spark, folder, as_of).select(
         "team_id", "news_sentiment", F.col("news_count").alias("news_volume"), "recent_news_sentiment")
     injuries = news_jobs.injury_impact(spark, folder, as_of).select(
         "team_id", F.col("impact").alias("injury_impact"))
-    scorers = team_jobs.top_scorers(spark, folder)
+    scorers = team_jobs.top_scorers(spark, folder, as_of)
     base = directory.select("team_id", "league", F.col("abbreviation").alias("directory_abbreviation")).dropDuplicates(["team_id"])
     c = (base.join(prof, "team_id", "left").join(rates, "team_id", "left")
          .join(agg.select("team_id", "avg_rebounds", "avg_assists", "avg_fg_percentage", "avg_three_point_percentage",
@@ -238,7 +237,7 @@ def matchup_frame(matchups: DataFrame, team_cards_df: DataFrame, results_df: Dat
     labels and scores from ``results_df`` where the game is completed."""
     keep = ["team_id", "conference", "division", *CARD_FEATURES]
     m = mu.join_sides(matchups.select("game_id", "home_team_id", "away_team_id", "date"),
-                      bounded_broadcast(team_cards_df.select(*keep)))
+                      team_cards_df.select(*keep))
     m = mu.differentials(m)
     ts_col = iso_utc(F.col("date"))
     cal = calendar_columns(ts_col)

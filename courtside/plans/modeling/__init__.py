@@ -13,11 +13,11 @@ from courtside.operators import games as g
 from courtside.plans import matchups as mjobs
 from courtside.session import materialize, work_folder
 from courtside.operators.summaries import one_row
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_scoreboards
 
 
 def results(spark: SparkSession, folder: str) -> DataFrame:
-    return g.game_results_full(read_table(spark, folder, "scoreboard_files"))
+    return g.game_results_full(read_scoreboards(spark, folder))
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from courtside.operators import news
 from courtside.operators.teams import directory_teams, league_keyword_sets, team_keywords as keywords_of
 from courtside.operators.summaries import one_row
+from courtside.session import work_folder
+from courtside.sources.sinks import write_table
 from courtside.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-01"
@@ -94,9 +96,16 @@ def daily(spark: SparkSession, folder: str) -> DataFrame:
     return news.daily_team_sentiment(s)
 
 
-def daily_team_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Per team and publication day: mean sentiment, count, spread and rolling windows."""
-    return daily(spark, folder)
+def daily_team_sentiment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per team and publication day: mean sentiment, count, spread and rolling windows.
+
+    Writes the scored articles and the daily table under ``out`` (or a new folder under the shared checkpoint
+    folder) and returns the daily table as written.
+    """
+    path = out or work_folder(spark, "team-sentiment")
+    write_table(scored(spark, folder, carry=("league", "published_date", "mentioned_teams")), f"{path}/articles")
+    write_table(news.daily_team_sentiment(spark.read.parquet(f"{path}/articles")), f"{path}/daily")
+    return spark.read.parquet(f"{path}/daily")
 
 
 def sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:

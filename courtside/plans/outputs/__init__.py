@@ -14,7 +14,7 @@ from courtside.operators import games as g
 from courtside.plans import news as news_jobs
 from courtside.session import work_folder
 from courtside.sources import sinks
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_scoreboards, read_table, stream_source
 from courtside.streaming import daily_sentiment, games_table
 
 DEFAULT_START = "2023-01-02"
@@ -25,7 +25,7 @@ def games_by_season_write(spark: SparkSession, folder: str, out: str | None = No
     """Current games tagged with their season by request date, written partitioned by season; the rows
     returned are read back from the written table."""
     path = out or work_folder(spark, "games-by-season")
-    cur = g.current_summaries(read_table(spark, folder, "scoreboard_files"))
+    cur = g.current_summaries(read_scoreboards(spark, folder))
     tagged = sinks.tag_seasons(cur.drop("season"), read_table(spark, folder, "season_calendar"))
     cols = ["game_id", "date", "status", "home_team_id", "away_team_id", "home_score", "away_score"]
     sinks.write_games_by_season(tagged.select(*cols, "season"), path)
@@ -45,16 +45,18 @@ def news_archive(spark: SparkSession, folder: str, start: str = DEFAULT_START, e
 def games_latest_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The games table kept current from the stream of scoreboard fetches (latest fetch per game id)."""
     root = out or work_folder(spark, "games-table")
-    return games_table.run(spark, folder, f"{root}/table", f"{root}/_checkpoint", glob="scoreboard_files.parquet",
-                           schema=read_table(spark, folder, "scoreboard_files").schema)
+    source, file = stream_source(spark, folder, "scoreboard_files")
+    return games_table.run(spark, source, f"{root}/table", f"{root}/_checkpoint", glob=file,
+                           schema=read_scoreboards(spark, folder).schema)
 
 
 def daily_sentiment_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Daily team sentiment maintained from the stream of news rows."""
     root = out or work_folder(spark, "daily-sentiment")
+    source, file = stream_source(spark, folder, "news_articles")
     table = daily_sentiment.run(
-        spark, folder, news_jobs.league_sets(spark, folder), news_jobs.lexicon(spark, folder), f"{root}/table",
-        f"{root}/_checkpoint", glob="news_articles.parquet", schema=read_table(spark, folder, "news_articles").schema)
+        spark, source, news_jobs.league_sets(spark, folder), news_jobs.lexicon(spark, folder), f"{root}/table",
+        f"{root}/_checkpoint", glob=file, schema=read_table(spark, folder, "news_articles").schema)
     return table.select("league", "team_abbr", "date", "avg_sentiment", "news_count", "sentiment_std")
 
 

@@ -9,7 +9,7 @@ from courtside.operators import games as g
 from courtside.operators import team_stats as ts
 from courtside.operators import teams as tm
 from courtside.plans.news import DEFAULT_AS_OF, news_by_team
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_scoreboards, read_table
 
 
 def directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +63,13 @@ def features(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     )
 
 
-def counted_games(spark: SparkSession, folder: str) -> DataFrame:
-    details = g.game_details(read_table(spark, folder, "scoreboard_files"), keep_sides=True)
-    return ts.counted_team_games(details, directory(spark, folder))
+def counted_games(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    details = g.game_details(read_scoreboards(spark, folder, "statistics"), keep_sides=True)
+    return ts.counted_team_games(g.until(details, as_of), directory(spark, folder))
 
 
-def aggregates(spark: SparkSession, folder: str) -> DataFrame:
-    return ts.team_aggregates(counted_games(spark, folder))
+def aggregates(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return ts.team_aggregates(counted_games(spark, folder, as_of))
 
 
 def totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,8 @@ def conference_record(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.col("conference_wins"), F.col("conference_games").cast("double")).alias("conference_win_pct"))
 
 
-def leader_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return ts.player_leader_totals(g.game_leaders(read_table(spark, folder, "scoreboard_files")))
+def leader_totals(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return ts.player_leader_totals(g.until(g.game_leaders(read_scoreboards(spark, folder, "leaders")), as_of))
 
 
 def player_leader_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,9 +115,9 @@ def player_leader_totals(spark: SparkSession, folder: str) -> DataFrame:
     return leader_totals(spark, folder).drop("first_lead")
 
 
-def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's leading scorer by total points as game leader."""
-    return ts.top_scorers(leader_totals(spark, folder))
+def top_scorers(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Each team's leading scorer by total points as game leader, in games up to ``as_of`` if given."""
+    return ts.top_scorers(leader_totals(spark, folder, as_of))
 
 
 SQL_PARAMS = {"team_features": {"as_of": DEFAULT_AS_OF}}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.joins import bounded_broadcast
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> str:
@@ -29,7 +28,6 @@ def tag_seasons(games: DataFrame, seasons: DataFrame, day_col: str = "request_da
     season), which is joined on the day after a size check.
     """
     days = seasons.select("season", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
-    days = bounded_broadcast(days)
     return games.join(days, games[day_col] == days["_day"]).drop("_day")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.games import game_summaries
+from courtside.operators.games import event_fields
 from courtside.streaming import versioned
 
 TABLE_COLUMNS = ["game_id", "status", "date", "home_team_id", "away_team_id", "home_score", "away_score",
@@ -22,8 +22,11 @@ STATE_SCHEMA = ("game_id string, status string, date string, home_team_id string
 
 
 def reduce_fetches(files: DataFrame) -> DataFrame:
-    """Per game id over the given fetches: the latest event's fields and the fetch counters."""
-    s = game_summaries(files).where(F.col("game_id").isNotNull())
+    """Per game id over the given fetches: the latest event's fields and the fetch counters.
+
+    Malformed events count and can be the latest; a side that such an event lacks is NULL.
+    """
+    s = event_fields(files).where(F.col("game_id").isNotNull())
     payload = F.struct("status", "date", "home_team_id", "away_team_id", "home_score", "away_score",
                        "fetched_at", "file_name", "position")
     order = F.struct("fetched_at", "file_name", "position")
