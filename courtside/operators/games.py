@@ -69,13 +69,17 @@ def until(games: DataFrame, day: str | None) -> DataFrame:
 
 
 def event_fields(files: DataFrame) -> DataFrame:
-    """Status, date, team ids and integer scores of every event of every fetch, malformed ones included."""
+    """Status, date, team ids and integer scores of every event of every fetch.
+
+    Malformed events are kept; without exactly two sides, one of them home, their ids and scores are NULL.
+    """
     cs = competitors()
+    side = lambda who: F.when(_two_sided(cs), who(cs))
     return explode_events(files).select(
         "file_name", "fetched_at", F.col("position").cast("int").alias("position"), F.col("event.id").alias("game_id"),
         F.col("event.status.type.description").alias("status"), F.col("event.date").alias("date"),
-        _home(cs)["team"]["id"].alias("home_team_id"), _away(cs)["team"]["id"].alias("away_team_id"),
-        int_text(_home(cs)["score"]).alias("home_score"), int_text(_away(cs)["score"]).alias("away_score"))
+        side(_home)["team"]["id"].alias("home_team_id"), side(_away)["team"]["id"].alias("away_team_id"),
+        int_text(side(_home)["score"]).alias("home_score"), int_text(side(_away)["score"]).alias("away_score"))
 
 
 SUMMARY_COLUMNS = (
@@ -376,3 +380,10 @@ def distinct_teams(games: DataFrame) -> DataFrame:
     """Distinct team ids over both sides (one row per id)."""
     sides = F.array(F.struct(F.col("home_team_id").alias("team_id")), F.struct(F.col("away_team_id").alias("team_id")))
     return games.select(F.inline(sides)).where(F.col("team_id").isNotNull()).distinct()
+
+
+def team_names(summaries: DataFrame) -> DataFrame:
+    """Distinct ids, abbreviations and names of all teams on either side of ``summaries``."""
+    side = lambda who: F.struct(*(F.col(f"{who}_{c}").alias(c) for c in ("team_id", "team_abbrev", "team_name")))
+    return (summaries.select(F.inline(F.array(side("home"), side("away"))))
+            .where(F.coalesce("team_id", "team_abbrev", "team_name").isNotNull()).distinct())

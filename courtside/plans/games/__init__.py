@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.operators import events as ev
 from courtside.operators import games as g
 from courtside.operators.teams import directory_entries
+from courtside.models.positions import global_positions
 from courtside.sources.tables import read_scoreboards, read_table
 
 DEFAULT_DAY = "2024-03-05"
@@ -48,6 +50,20 @@ def played_rules(spark: SparkSession, folder: str) -> DataFrame:
     return g.played_rules(_files(spark, folder))
 
 
+def distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team that appears in a game, once for each id, abbreviation and name it appeared under."""
+    return g.team_names(g.game_summaries(_files(spark, folder)))
+
+
+def games_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished games of all leagues numbered from 1 by time and id; games without a time come last."""
+    played = g.game_results(_files(spark, folder)).select(
+        "game_id", "event_time", "home_team_id", "away_team_id", "home_score", "away_score",
+        F.isnull("event_time").alias("undated"))
+    return global_positions(played, ["undated", "event_time", "game_id"]).select(
+        (F.col("pos") + 1).alias("game_number"), *played.columns[:-1])
+
+
 def scheduled_games(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Games listed on one requested scoreboard day, with both teams."""
     return g.scheduled_games(_files(spark, folder), day)

@@ -1,8 +1,9 @@
 WITH {{events}},
 s AS (
-  SELECT ev.*, event.id AS game_id,
-         list_filter(event.competitions[1].competitors, lambda x: coalesce(x.homeAway = 'home', false))[1] AS h,
-         list_filter(event.competitions[1].competitors, lambda x: NOT coalesce(x.homeAway = 'home', false))[1] AS a
+  SELECT ev.*, event.id AS game_id, event.competitions[1].competitors AS cs,
+         len(cs) = 2 AND len(list_filter(cs, lambda x: coalesce(x.homeAway = 'home', false))) = 1 AS two_sided,
+         CASE WHEN two_sided THEN list_filter(cs, lambda x: coalesce(x.homeAway = 'home', false))[1] END AS h,
+         CASE WHEN two_sided THEN list_filter(cs, lambda x: NOT coalesce(x.homeAway = 'home', false))[1] END AS a
   FROM ev
   WHERE event.id IS NOT NULL
 ),

@@ -24,7 +24,7 @@ STATE_SCHEMA = ("game_id string, status string, date string, home_team_id string
 def reduce_fetches(files: DataFrame) -> DataFrame:
     """Per game id over the given fetches: the latest event's fields and the fetch counters.
 
-    Malformed events count and can be the latest; a side that such an event lacks is NULL.
+    Malformed events count and can be the latest; their teams and scores are NULL.
     """
     s = event_fields(files).where(F.col("game_id").isNotNull())
     payload = F.struct("status", "date", "home_team_id", "away_team_id", "home_score", "away_score",

@@ -54,7 +54,7 @@ def test_latest_fetch_wins_even_when_malformed(spark):
         "homeAway:string,score:string,team:struct<id:string>>>>>>>").selectExpr("*", "date'2024-01-01' as request_date")
     found = {r.game_id: r for r in games_table.reduce_fetches(files).collect()}
     assert found["1"].status == "Postponed" and found["1"].fetch_count == 2
-    assert found["1"].home_team_id == "h" and found["1"].home_score is None and found["1"].away_team_id is None
+    assert found["1"].home_team_id is None and found["1"].home_score is None and found["1"].away_team_id is None
     assert found["2"].fetch_count == 1
 
 
