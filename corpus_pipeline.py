@@ -57,6 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; what they write lies in the shared checkpoint folder."""
+    jobs.find_package(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     out = work_folder(spark, "corpus")
     for name, stage in STAGES:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,19 @@ from pyspark.sql import functions as F
 from courtside.llm import decontamination, extraction, licenses, masked_lm, pieces, private_data, quality_model, quality_rules, simhash, toxicity
 
 
+def find_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver has it, whatever folder they start in.
+
+    Executors on other machines need the package installed, or shipped with ``--py-files``.
+    """
+    root = str(Path(__file__).resolve().parents[2])
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    find_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
