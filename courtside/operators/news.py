@@ -43,6 +43,22 @@ def article_text(headline: Column, description: Column) -> Column:
     return F.lower(F.concat(F.coalesce(headline, F.lit("")), F.lit(" "), F.coalesce(description, F.lit(""))))
 
 
+def article_catalog(news: DataFrame) -> DataFrame:
+    """One row per article id: how often and when it was seen, and the text of its newest row.
+
+    Rows are reduced per article and snapshot first, so an article that most snapshots repeat stays cheap.
+    """
+    order = F.struct(iso_utc(F.col("last_modified")).alias("modified"), "snapshot_file", "position")
+    text = F.struct("type", "headline", "description", "published")
+    seen = news.groupBy("article_id", "snapshot_file").agg(
+        F.count(F.lit(1)).alias("n"), F.max(order).alias("newest"), F.max_by(text, order).alias("text"))
+    day = file_date(F.col("snapshot_file"), "news_")
+    return seen.groupBy("article_id").agg(
+        F.sum("n").alias("appearances"), F.count("snapshot_file").alias("snapshots"), F.min(day).alias("first_seen"),
+        F.max(day).alias("last_seen"), F.max_by("text", "newest").alias("text")).select(
+        "article_id", "appearances", "snapshots", "first_seen", "last_seen", "text.*")
+
+
 def article_rows(news: DataFrame) -> DataFrame:
     """One row per article row: file date, parsed publication time and the date used for roll-ups."""
     ts = iso_utc(F.col("published"))

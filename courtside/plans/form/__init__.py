@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.calendar import calendar_columns, clamp01, season_label, season_progress_fixed, season_start_year
-from courtside.operators import form
+from courtside.operators import form, schedule
 from courtside.operators.games import game_results_full
+from courtside.operators.teams import team_details_latest, team_profiles
 from courtside.sources.tables import read_scoreboards, read_table
 
 
@@ -97,3 +98,16 @@ def season_context(spark: SparkSession, folder: str) -> DataFrame:
     r = results(spark, folder).select("game_id", "event_time")
     seasons = read_table(spark, folder, "season_calendar")
     return with_season_context(r, seasons).select("game_id", "season", "days_into_season", "season_progress")
+
+
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings of every season by league and conference."""
+    profiles = team_profiles(team_details_latest(read_table(spark, folder, "team_documents")))
+    table = schedule.season_standings(results(spark, folder), read_table(spark, folder, "season_calendar"), profiles)
+    return table.select("season", "league", "conference", "team_id", "games", "wins", "losses", "win_pct",
+                        "games_behind", "place")
+
+
+def schedule_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier meetings, strength of schedule and back-to-back games before each game."""
+    return schedule.schedule_context(results(spark, folder))

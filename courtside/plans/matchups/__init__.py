@@ -16,6 +16,9 @@ from courtside.functions.parse import iso_utc
 from courtside.plans import news as news_jobs
 from courtside.plans import teams as team_jobs
 from courtside.plans.form import with_season_context
+from courtside.models import prep
+from courtside.session import work_folder
+from courtside.sources.sinks import write_table
 from courtside.sources.tables import read_scoreboards, read_table
 
 # Weight of team sentiment in the confidence score: win share + weight x sentiment.
@@ -101,6 +104,23 @@ def ml_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return ml_frame(results(spark, folder), candidates(spark, folder))
 
 
+def select_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The features of a model in their order, with the label, from the written pre-game table.
+
+    The table and the list of feature names are written below ``out``; a missing feature is 0.
+    """
+    path = out or work_folder(spark, "features")
+    table = spark.read.parquet(write_table(ml_dataset(spark, folder), f"{path}/games"))
+    features = prep.select_features(table, include=ML_FEATURES)
+    names = spark.createDataFrame(list(enumerate(features)), "place int, feature string")
+    write_table(names.coalesce(1), f"{path}/names")
+    whole = [c for c in features if c.endswith(("games_played", "_wins", "days_rest")) or c == "rest_advantage"]
+    filled = {c: F.coalesce(F.nanvl(F.col(c), F.lit(None)) if table.schema[c].dataType.typeName() == "double"
+                            else F.col(c), F.lit(0)) for c in features}
+    return table.select("game_id", *[filled[c].cast("bigint").alias(c) if c in whole else filled[c].alias(c)
+                                     for c in features], "home_win")
+
+
 PROCESSED_COLUMNS = [
     "game_id", "date", "season", "home_team_abbr", "away_team_abbr", "home_score", "away_score", "home_win",
     "point_differential", "total_points", "home_games_played", "away_games_played", "home_win_pct",

@@ -37,6 +37,11 @@ def article_rows(spark: SparkSession, folder: str) -> DataFrame:
                                           "file_date", "published_ts", "published_date")
 
 
+def article_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per article, however often snapshots repeat it, with its newest text and when it was seen."""
+    return news.article_catalog(read_table(spark, folder, "news_articles"))
+
+
 def team_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Matching keywords of every directory team."""
     return keywords_of(teams(spark, folder)).select("league", "team_id", "abbreviation", "keywords")

@@ -8,11 +8,12 @@ is used for the run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from courtside.operators import games as g
 from courtside.plans import news as news_jobs
 from courtside.session import work_folder
+from courtside.sources import landed_files as lf
 from courtside.sources import sinks
 from courtside.sources.tables import read_scoreboards, read_table, stream_source
 from courtside.streaming import daily_sentiment, games_table
@@ -60,4 +61,37 @@ def daily_sentiment_stream(spark: SparkSession, folder: str, out: str | None = N
     return table.select("league", "team_abbr", "date", "avg_sentiment", "news_count", "sentiment_std")
 
 
+def _season_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return lf.season_games(lf.named(read_table(spark, folder, "season_game_files"), r"games_\d{4}_\d{2}\.csv"))
+
+
+def union_seasons(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The season files of all leagues as one written table, columns matched by name and repeated lines kept."""
+    path = sinks.write_table(_season_rows(spark, folder).select(*lf.SEASON_COLUMNS), out or work_folder(spark, "seasons"))
+    return spark.read.parquet(path)
+
+
+def games_master(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One written table of all games, each from its newest version: landed scoreboards, scoreboard documents that
+    are not landed yet, or the files of old seasons."""
+    documents = lf.named(read_table(spark, folder, "raw_scoreboards"), r"scoreboard_.*\.json")
+    documents = lf.parse_documents(documents, "events", lf.EVENT_LIST).select(
+        "file_name", F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"), F.col("items").alias("events"),
+        F.lit(None).alias("league_slug"), F.lit(None).alias("request_date"))
+    landed = read_scoreboards(spark, folder)
+    events = g.event_fields(landed).withColumn("source", F.lit("landed")).unionByName(
+        g.event_fields(documents).withColumn("source", F.lit("document")))
+    path = sinks.write_table(lf.newest_games(events, _season_rows(spark, folder)), out or work_folder(spark, "games"))
+    return spark.read.parquet(path)
+
+
+def news_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Article rows of all news snapshots in the folder tree ``root``. The names of unreadable files are written
+    to ``unreadable`` below ``out``."""
+    documents = lf.parse_documents(lf.read_files(spark, root, "news_*.json"), "articles", lf.ARTICLE_LIST)
+    path = out or work_folder(spark, "news-documents")
+    sinks.write_table(documents.where("not readable").select("file_name", "modified_at"), f"{path}/unreadable")
+    return lf.news_articles(documents)
+
+
 SQL_PARAMS = {"news_archive": {"start": DEFAULT_START, "end": DEFAULT_END}}
