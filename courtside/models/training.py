@@ -25,9 +25,8 @@ from courtside.models.metrics import roc_auc
 
 LABEL = "label"
 
-# Candidate grids of the four model families. ``FULL`` is the complete search; ``SMALL`` keeps two or
-# three shallow candidates per family for quick runs.
-FULL_GRIDS = {
+# Candidate settings of each model family. A search tries all of them unless it is given others.
+GRIDS = {
     "logistic": [{"C": c, "penalty": p} for c in (0.1, 1.0, 10.0) for p in ("l1", "l2")],
     "random_forest": [{"trees": t, "depth": d, "min_leaf": m} for t in (100, 200, 300)
                       for d in (10, 15, 20, 30) for m in (1, 2, 4)],
@@ -37,11 +36,12 @@ FULL_GRIDS = {
                          for r in (100, 200) for lr in (0.05, 0.1, 0.15) for d in (3, 5, 7)
                          for s in (0.8, 0.9) for c in (0.8, 0.9, 1.0)],
 }
-SMALL_GRIDS = {
-    "logistic": [{"C": 1.0, "penalty": "l2"}, {"C": 0.1, "penalty": "l1"}],
-    "random_forest": [{"trees": 20, "depth": 5, "min_leaf": 1}, {"trees": 20, "depth": 8, "min_leaf": 4}],
-    "gradient_boosting": [{"rounds": 10, "rate": 0.1, "depth": 3, "subsample": 1.0}],
-    "sampled_boosting": [{"rounds": 10, "rate": 0.1, "depth": 3, "subsample": 0.8, "colsample": 0.8}],
+# Settings for a single fit where nothing is tuned.
+PLAIN_SETTINGS = {
+    "logistic": {"C": 1.0, "penalty": "l2"},
+    "random_forest": {"trees": 100, "depth": 10, "min_leaf": 1},
+    "gradient_boosting": {"rounds": 100, "rate": 0.1, "depth": 3, "subsample": 1.0},
+    "sampled_boosting": {"rounds": 100, "rate": 0.1, "depth": 3, "subsample": 0.8, "colsample": 0.8},
 }
 FAMILY_ORDER = ("logistic", "random_forest", "gradient_boosting", "sampled_boosting")
 
@@ -53,9 +53,9 @@ def make_classifier(family: str, params: dict, n_train: int, seed: int = 42):
         # C is the inverse strength of a penalty summed over rows; MLlib's penalty is per row.
         return LogisticRegression(regParam=1.0 / (params["C"] * max(1, n_train)),
                                   elasticNetParam=1.0 if params["penalty"] == "l1" else 0.0,
-                                  standardization=False, maxIter=100, **common)
+                                  standardization=False, maxIter=1000, **common)
     if family == "random_forest":
-        return RandomForestClassifier(numTrees=params["trees"], maxDepth=min(30, params["depth"]),
+        return RandomForestClassifier(numTrees=params["trees"], maxDepth=params["depth"],
                                       minInstancesPerNode=params["min_leaf"], seed=seed, **common)
     if family == "gradient_boosting":
         return GBTClassifier(maxIter=params["rounds"], stepSize=params["rate"], maxDepth=params["depth"],
@@ -106,13 +106,34 @@ def score(model: PipelineModel, df: DataFrame, name: str = "p") -> DataFrame:
                     *[c for c in out.columns if c.endswith("__z")])
 
 
-def evaluate(model: PipelineModel, df: DataFrame) -> dict:
-    """Accuracy and exact ROC area of a fitted model on labelled rows."""
-    s = score(model, df, "p").select(LABEL, F.col("p").alias("score"),
-                                     (F.col("p") >= 0.5).cast("int").alias("prediction"))
-    acc = s.agg(F.avg((F.col(LABEL) == F.col("prediction")).cast("double"))).first()[0]
-    auc = roc_auc(s, LABEL, "score").first()[0]
-    return {"accuracy": acc, "auc": auc}
+def vote(models: list[PipelineModel], df: DataFrame, name: str = "p") -> DataFrame:
+    """Add the mean home-win probability of one or more fitted models, each with the same weight."""
+    out = df
+    for i, model in enumerate(models):
+        out = score(model, out, f"_p{i}")
+    votes = [F.col(f"_p{i}") for i in range(len(models))]
+    return out.withColumn(name, sum(votes) / len(votes)).drop(*[f"_p{i}" for i in range(len(models))])
+
+
+def soft_vote(models: list[PipelineModel], df: DataFrame) -> DataFrame:
+    """Equal-weight mean home-win probability of several fitted models, as ``p``."""
+    if len(models) < 2:
+        raise ValueError("soft voting needs at least two models")
+    return vote(models, df)
+
+
+def _judged(models: list[PipelineModel], df: DataFrame) -> DataFrame:
+    return vote(models, df).select(LABEL, F.col("p").alias("score"), (F.col("p") >= 0.5).cast("int").alias("prediction"))
+
+
+def accuracy(models: list[PipelineModel], df: DataFrame) -> float | None:
+    """Share of labelled rows that the models call right."""
+    return _judged(models, df).agg(F.avg((F.col(LABEL) == F.col("prediction")).cast("double"))).first()[0]
+
+
+def evaluate(models: list[PipelineModel], df: DataFrame) -> dict:
+    """Accuracy and exact ROC area on labelled rows. The area sorts all scores, so ask for it once, of final models."""
+    return {"accuracy": accuracy(models, df), "auc": roc_auc(_judged(models, df), LABEL, "score").first()[0]}
 
 
 def _pool(parallelism: int):
@@ -126,7 +147,7 @@ def cross_validate(df: DataFrame, features: list[str], family: str, params: dict
 
     def run(k):
         model = fit_pipeline(df.where(F.col(fold_col) != k), features, family, params, scale)
-        return {"fold": int(k), **evaluate(model, df.where(F.col(fold_col) == k))}
+        return {"fold": int(k), "accuracy": accuracy([model], df.where(F.col(fold_col) == k))}
     with _pool(parallelism) as pool:
         return list(pool.map(run, folds))
 
@@ -149,7 +170,7 @@ def grid_search(folds: DataFrame, train: DataFrame, validation: DataFrame, featu
         i, k = task
         f = folds.where(F.col("fold") == k)
         model = fit_pipeline(f.where(F.col("role") == "train"), features, family, grid[i], scale)
-        return i, evaluate(model, f.where(F.col("role") == "test"))["accuracy"]
+        return i, accuracy([model], f.where(F.col("role") == "test"))
     try:
         with _pool(parallelism) as pool:
             out = list(pool.map(run, tasks))
@@ -159,7 +180,7 @@ def grid_search(folds: DataFrame, train: DataFrame, validation: DataFrame, featu
             means.append(sum(accs) / len(accs) if accs else float("-inf"))
         best = max(range(len(grid)), key=lambda i: (means[i], -i))
         model = fit_pipeline(train, features, family, grid[best], scale)
-        ev = evaluate(model, validation)
+        ev = evaluate([model], validation)
         return {"family": family, "params": grid[best], "cv_accuracy": means[best],
                 "validation_accuracy": ev["accuracy"], "validation_auc": ev["auc"], "model": model, "error": None}
     except Exception as e:
@@ -172,23 +193,6 @@ def select_models(results: DataFrame, metric: str = "accuracy", k: int = 1) -> D
     return results.orderBy(F.col(metric).desc_nulls_last(), F.col("declared")).limit(k)
 
 
-def soft_vote(models: list[PipelineModel], df: DataFrame) -> DataFrame:
-    """Equal-weight mean home-win probability of several fitted models, as ``p``."""
-    if len(models) < 2:
-        raise ValueError("soft voting needs at least two models")
-    out = df
-    for i, m in enumerate(models):
-        out = score(m, out, f"_p{i}")
-    return out.withColumn("p", sum(F.col(f"_p{i}") for i in range(len(models))) / len(models)).drop(
-        *[f"_p{i}" for i in range(len(models))])
-
-
-def vote_accuracy(models: list[PipelineModel], df: DataFrame) -> dict:
-    s = soft_vote(models, df).select(LABEL, F.col("p").alias("score"), (F.col("p") >= 0.5).cast("int").alias("prediction"))
-    return {"accuracy": s.agg(F.avg((F.col(LABEL) == F.col("prediction")).cast("double"))).first()[0],
-            "auc": roc_auc(s, LABEL, "score").first()[0]}
-
-
 def feature_importance(model: PipelineModel, spark: SparkSession, k: int = 15) -> DataFrame:
     """Tree importances (descending) or signed coefficients (by absolute size) of a fitted pipeline."""
     features = [c[:-3] if c.endswith("__z") else c for c in model.stages[1].getInputCols()]
@@ -214,5 +218,18 @@ def load_model(path: str) -> PipelineModel:
     return model
 
 
+def save_voters(models: list[PipelineModel], path: str) -> str:
+    """Save models that vote together; the list of members is written last, so a broken save cannot be loaded."""
+    members = [(i, save_model(model, f"{path}/member-{i}").rsplit("/", 1)[-1]) for i, model in enumerate(models)]
+    spark = SparkSession.active()
+    spark.createDataFrame(members, "place int, name string").coalesce(1).write.mode("overwrite").json(f"{path}/members")
+    return path
+
+
+def load_voters(path: str) -> list[PipelineModel]:
+    members = SparkSession.active().read.schema("place int, name string").json(f"{path}/members").orderBy("place")
+    return [load_model(f"{path}/{row.name}") for row in members.collect()]
+
+
 def params_text(params: dict | None) -> str | None:
     return None if params is None else json.dumps(params, sort_keys=True)

@@ -11,6 +11,7 @@ from courtside.models import training as tr
 from courtside.operators import form
 from courtside.operators import games as g
 from courtside.plans import matchups as mjobs
+from courtside.plans.news import DEFAULT_AS_OF
 from courtside.session import materialize, work_folder
 from courtside.operators.summaries import one_row
 from courtside.sources.tables import read_scoreboards
@@ -130,10 +131,10 @@ def _fit_family(spark: SparkSession, folder: str, family: str, grid: list[dict]
     train, val = d.where(F.col("split") == "train"), d.where(F.col("split") == "validation")
     n = train.count()
     rows = []
-    for i, params in enumerate(grid or tr.SMALL_GRIDS[family]):
+    for i, params in enumerate(grid or tr.GRIDS[family]):
         model = tr.fit_pipeline(train, mjobs.ML_FEATURES, family, params, scale=(family == "logistic"), n_train=n)
-        t_ev, v_ev = tr.evaluate(model, train), tr.evaluate(model, val)
-        rows.append((family, i, tr.params_text(params), n, t_ev["accuracy"], v_ev["accuracy"], v_ev["auc"]))
+        v_ev = tr.evaluate([model], val)
+        rows.append((family, i, tr.params_text(params), n, tr.accuracy([model], train), v_ev["accuracy"], v_ev["auc"]))
     return spark.createDataFrame(rows, "family string, candidate int, params string, train_rows long, "
                                        "train_accuracy double, validation_accuracy double, validation_auc double")
 
@@ -162,7 +163,7 @@ def cross_validate(spark: SparkSession, folder: str, family: str = "logistic", p
     """Accuracy per stratified fold of training games, with mean and population spread."""
     d = training_table(spark, folder).where(F.col("split") == "train")
     d = materialize(splits.stratified_folds(d, "label", "game_id", 5))
-    res = tr.cross_validate(d, mjobs.ML_FEATURES, family, params or tr.SMALL_GRIDS[family][0],
+    res = tr.cross_validate(d, mjobs.ML_FEATURES, family, params or tr.PLAIN_SETTINGS[family],
                             scale=(family == "logistic"))
     summ = tr.fold_summary(res)
     return spark.createDataFrame([(family, r["fold"], r["accuracy"], summ["mean_accuracy"], summ["std_accuracy"])
@@ -193,36 +194,39 @@ def _result_rows(res: list[dict]):
 def grid_search(spark: SparkSession, folder: str, grids: dict | None = None) -> DataFrame:
     """Each family tuned over expanding time folds, refit on all training games, scored on validation."""
     d = training_table(spark, folder)
-    res = _search_all(spark, d, grids or tr.SMALL_GRIDS, mjobs.ML_FEATURES)
+    res = _search_all(spark, d, grids or tr.GRIDS, mjobs.ML_FEATURES)
     return spark.createDataFrame(_result_rows(res), RESULT_SCHEMA)
 
 
-def _ensemble(spark: SparkSession, d: DataFrame, res: list[dict], select_on: str = "validation"):
-    ok = [r for r in res if r["model"] is not None]
-    ranked = sorted(range(len(ok)), key=lambda i: (-(ok[i]["validation_accuracy"] or 0.0), i))
-    best = ok[ranked[0]]
-    top = [ok[i]["model"] for i in ranked[:3]]
-    held_out = d.where(F.col("split") == select_on)
-    vote = tr.vote_accuracy(top, held_out) if len(top) >= 2 else {"accuracy": None, "auc": None}
-    best_acc = tr.evaluate(best["model"], held_out)["accuracy"]
-    use_vote = vote["accuracy"] is not None and vote["accuracy"] > best_acc
-    return best, top, vote, best_acc, use_vote
+def _choose(d: DataFrame, res: list[dict]) -> tuple[dict, list, dict]:
+    """The best single result, the models to use, and both accuracies on validation.
 
+    The top three models vote together only if that is strictly more accurate than the best one alone.
+    """
+    fitted = [r for r in res if r["model"] is not None]
+    if not fitted:
+        raise RuntimeError(f"no model could be fitted: {[r['error'] for r in res]}")
+    ranked = sorted(fitted, key=lambda r: -(r["validation_accuracy"] or 0.0))
+    best, top = ranked[0], [r["model"] for r in ranked[:3]]
+    alone = best["validation_accuracy"]
+    together = tr.accuracy(top, d.where(F.col("split") == "validation")) if len(top) > 1 else None
+    wins = together is not None and together > (alone or 0.0)
+    return best, top if wins else [best["model"]], {"single": alone, "vote": together}
 
-def soft_vote(spark: SparkSession, folder: str) -> DataFrame:
+
+def soft_vote(spark: SparkSession, folder: str, grids: dict | None = None) -> DataFrame:
     """Mean probability of the top three models; kept only if strictly more accurate on validation."""
     d = training_table(spark, folder)
-    res = _search_all(spark, d, tr.SMALL_GRIDS, mjobs.ML_FEATURES)
-    best, top, vote, best_acc, use_vote = _ensemble(spark, d, res)
-    rows = [(best["family"], best_acc, not use_vote), ("soft_vote", vote["accuracy"], use_vote)]
+    best, models, found = _choose(d, _search_all(spark, d, grids or tr.GRIDS, mjobs.ML_FEATURES))
+    rows = [(best["family"], found["single"], len(models) == 1), ("soft_vote", found["vote"], len(models) > 1)]
     return spark.createDataFrame(rows, "model string, validation_accuracy double, chosen boolean")
 
 
 def feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Top features of a fitted forest by importance and of a logistic model by coefficient size."""
     d = training_table(spark, folder).where(F.col("split") == "train")
-    rf = tr.fit_pipeline(d, mjobs.ML_FEATURES, "random_forest", tr.SMALL_GRIDS["random_forest"][0], scale=False)
-    lr = tr.fit_pipeline(d, mjobs.ML_FEATURES, "logistic", tr.SMALL_GRIDS["logistic"][0])
+    rf = tr.fit_pipeline(d, mjobs.ML_FEATURES, "random_forest", tr.PLAIN_SETTINGS["random_forest"], scale=False)
+    lr = tr.fit_pipeline(d, mjobs.ML_FEATURES, "logistic", tr.PLAIN_SETTINGS["logistic"])
     a = tr.feature_importance(rf, spark, k).withColumn("model", F.lit("random_forest"))
     b = tr.feature_importance(lr, spark, k).withColumn("model", F.lit("logistic"))
     return a.unionByName(b).select("model", "kind", "feature", "value")
@@ -232,7 +236,7 @@ def persist_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save a fitted pipeline (feature list, scaler, classifier), reload it and compare predictions."""
     d = training_table(spark, folder)
     train, val = d.where(F.col("split") == "train"), d.where(F.col("split") == "validation")
-    model = tr.fit_pipeline(train, mjobs.ML_FEATURES, "logistic", tr.SMALL_GRIDS["logistic"][0])
+    model = tr.fit_pipeline(train, mjobs.ML_FEATURES, "logistic", tr.PLAIN_SETTINGS["logistic"])
     path = tr.save_model(model, work_folder(spark, "model"))
     again = tr.load_model(path)
     a = tr.score(model, val, "p1").select("game_id", "p1")
@@ -245,21 +249,15 @@ def persist_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_tuned(spark: SparkSession, folder: str, grids: dict | None = None) -> DataFrame:
-    """Time split, scale, tune all families, choose on validation, ensemble, evaluate on test, save."""
+    """Time split, scale, tune all families, choose on validation, ensemble, save the choice and test it as saved."""
     d = training_table(spark, folder)
-    res = _search_all(spark, d, grids or tr.SMALL_GRIDS, mjobs.ML_FEATURES)
-    best, top, vote, best_acc, use_vote = _ensemble(spark, d, res)
-    test = d.where(F.col("split") == "test")
-    if use_vote:
-        t = tr.vote_accuracy(top, test)
-        chosen = "soft_vote"
-    else:
-        t = tr.evaluate(best["model"], test)
-        chosen = best["family"]
-    path = tr.save_model(best["model"], work_folder(spark, "tuned-model"))
+    res = _search_all(spark, d, grids or tr.GRIDS, mjobs.ML_FEATURES)
+    best, models, found = _choose(d, res)
+    path = tr.save_voters(models, work_folder(spark, "tuned-model"))
+    t = tr.evaluate(tr.load_voters(path), d.where(F.col("split") == "test"))
+    chosen, kind = (best["family"], "single") if len(models) == 1 else ("soft_vote", "vote")
     rows = [(r[0], r[2], r[3], r[4], r[5], None, None, r[6]) for r in _result_rows(res)]
-    rows.append((chosen, None, None, best_acc if not use_vote else vote["accuracy"], None, t["accuracy"], t["auc"],
-                 f"saved best single model to {path}"))
+    rows.append((chosen, None, None, found[kind], None, t["accuracy"], t["auc"], f"saved to {path}"))
     return spark.createDataFrame(rows, "model string, params string, cv_accuracy double, validation_accuracy double, "
                                        "validation_auc double, test_accuracy double, test_auc double, note string")
 
@@ -299,29 +297,33 @@ def _compare_by_cv(spark: SparkSession, x: DataFrame, features: list[str], candi
     best = max(range(len(rows)), key=lambda i: (rows[i][1] or 0.0, -i))
     name, _, _, family, params, scale = rows[best]
     model = tr.fit_pipeline(train, features, family, params, scale)
-    ev = tr.evaluate(model, test)
+    ev = tr.evaluate([model], test)
     out = [(r[0], r[1], r[2], i == best, ev["accuracy"] if i == best else None, ev["auc"] if i == best else None)
            for i, r in enumerate(rows)]
     return spark.createDataFrame(out, "model string, cv_accuracy double, cv_std double, chosen boolean, "
                                       "test_accuracy double, test_auc double")
 
 
-def train_baseline(spark: SparkSession, folder: str, trees: int = 100) -> DataFrame:
+def train_baseline(spark: SparkSession, folder: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Final games, nine simple features, 80/20 split: scaled logistic against an unscaled forest by
-    five-fold accuracy; the better one is refit and scored on the hold-out."""
+    five-fold accuracy; the better one is refit and scored on the hold-out. Trees grow to the greatest depth that
+    Spark allows."""
     x = baseline_table(spark, folder)
     return _compare_by_cv(spark, x, BASELINE_FEATURES, [
-        ("logistic", "logistic", {"C": 1.0, "penalty": "l2"}, True),
-        ("random_forest", "random_forest", {"trees": trees, "depth": 5, "min_leaf": 1}, False),
+        ("logistic", "logistic", tr.PLAIN_SETTINGS["logistic"], True),
+        ("random_forest", "random_forest", {"trees": trees, "depth": depth, "min_leaf": 1}, False),
     ])
 
 
-def enhanced_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """Matchup-card features over completed games (labels from results), with an 80/20 split."""
-    r = results(spark, folder)
+def enhanced_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, list[str]]:
+    """Matchup-card features over games completed after the day of the cards, with an 80/20 split.
+
+    Cards sum up all games up to ``as_of``; a model that learned from those games would see their own results.
+    """
+    r = results(spark, folder).where(F.to_date("event_time") > F.lit(as_of).cast("date"))
     m = r.select("game_id", "home_team_id", "away_team_id",
                  F.date_format("event_time", "yyyy-MM-dd'T'HH:mm'Z'").alias("date"))
-    x = mjobs.matchup_frame(m, mjobs.cards(spark, folder), r).where(F.col("home_wins").isNotNull())
+    x = mjobs.matchup_frame(m, mjobs.cards(spark, folder, as_of), r).where(F.col("home_wins").isNotNull())
     x = x.withColumn("label", F.col("home_wins").cast("double"))
     drop = {"game_id", "date", "label", "home_wins", "home_score", "away_score", "home_team_id", "away_team_id"}
     numeric = [c for c in prep.numeric_columns(x) if c not in drop]
@@ -330,11 +332,11 @@ def enhanced_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[st
     return materialize(x), numeric
 
 
-def train_enhanced(spark: SparkSession, folder: str, trees: int = 50, rounds: int = 20) -> DataFrame:
+def train_enhanced(spark: SparkSession, folder: str, trees: int = 200, rounds: int = 100) -> DataFrame:
     """Matchup-card features, 80/20 split: logistic, forest and boosting compared by five-fold accuracy."""
     x, features = enhanced_table(spark, folder)
     return _compare_by_cv(spark, x, features, [
-        ("logistic", "logistic", {"C": 1.0, "penalty": "l2"}, True),
+        ("logistic", "logistic", tr.PLAIN_SETTINGS["logistic"], True),
         ("random_forest", "random_forest", {"trees": trees, "depth": 10, "min_leaf": 1}, False),
         ("gradient_boosting", "gradient_boosting", {"rounds": rounds, "rate": 0.1, "depth": 3, "subsample": 1.0}, False),
     ])
@@ -343,7 +345,7 @@ def train_enhanced(spark: SparkSession, folder: str, trees: int = 50, rounds: in
 def predict_games(spark: SparkSession, folder: str) -> DataFrame:
     """Score requested matchups with a saved model: win probabilities, confidence and predicted winner."""
     x, features = enhanced_table(spark, folder)
-    model = tr.fit_pipeline(x.where(F.col("split") == "train"), features, "logistic", {"C": 1.0, "penalty": "l2"})
+    model = tr.fit_pipeline(x.where(F.col("split") == "train"), features, "logistic", tr.PLAIN_SETTINGS["logistic"])
     model = tr.load_model(tr.save_model(model, work_folder(spark, "matchup-model")))
     req = mjobs.requests(spark, folder)
     m = mjobs.matchup_frame(req, mjobs.cards(spark, folder))

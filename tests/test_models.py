@@ -40,7 +40,7 @@ def table(spark):
 ])
 def test_families_learn_held_out(spark, table, family, params, scale):
     model = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, family, params, scale)
-    ev = tr.evaluate(model, table.where("split = 'test'"))
+    ev = tr.evaluate([model], table.where("split = 'test'"))
     assert ev["accuracy"] > 0.8
     assert ev["auc"] > 0.85
 
@@ -76,6 +76,37 @@ def test_soft_vote_is_mean_probability(spark, table):
         tr.soft_vote([m1], test)
 
 
+def test_saved_voters_give_the_same_probabilities(spark, table):
+    train, test = table.where("split = 'train'"), table.where("split = 'test'")
+    models = [tr.fit_pipeline(train, FEATURES, "logistic", {"C": 1.0, "penalty": "l2"}),
+              tr.fit_pipeline(train, FEATURES, "random_forest", {"trees": 5, "depth": 4, "min_leaf": 1}, False)]
+    again = tr.load_voters(tr.save_voters(models, os.path.join(tempfile.mkdtemp(prefix="voters-"), "m")))
+    probabilities = lambda ms: {r.game_id: r.p for r in tr.vote(ms, test).collect()}
+    assert len(again) == 2 and probabilities(again) == probabilities(models)
+
+
+def _result(model, share, family):
+    return {"model": model, "validation_accuracy": share, "family": family, "error": None}
+
+
+def test_the_vote_is_chosen_only_if_it_beats_the_best_model(spark, table):
+    d = table.withColumn("split", F.when(F.col("split") == "test", "validation").otherwise(F.col("split")))
+    good = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
+    share = tr.accuracy([good], d.where("split = 'validation'"))
+    res = [_result(good, share - 0.1, "a"), _result(good, share, "b"), _result(None, None, "c")]
+    best, models, found = modeling._choose(d, res)
+    assert best["family"] == "b" and len(models) == 1 and found == {"single": share, "vote": share}
+    assert len(modeling._choose(d, [_result(good, share - 0.1, "a"), _result(good, share - 0.2, "b")])[1]) == 2
+
+
+def test_games_that_cards_hold_are_not_learned_from(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    table, features = modeling.enhanced_table(spark, folder, as_of="2024-03-01")
+    days = modeling.results(spark, folder).select("game_id", F.to_date("event_time").alias("day"))
+    first = table.join(days, "game_id").agg(F.min("day").cast("string")).first()[0]
+    assert first > "2024-03-01" and "home_wins" not in features
+
+
 def test_feature_importance_lists_known_features(spark, table):
     m = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, "random_forest",
                         {"trees": 10, "depth": 4, "min_leaf": 1}, False)
