@@ -95,3 +95,20 @@ def test_language_model_prefers_the_order_of_its_corpus(spark):
     scores = {r.doc_id: r for r in masked_lm.score(docs, masked_lm.train(docs)).collect()}
     assert scores[0].n_words == 13 and scores[0].perplexity < scores[900].perplexity
     assert scores[901].n_words == scores[902].n_words == 0 and scores[901].perplexity is None
+
+
+def test_language_model_knows_word_order_and_exact_counts_of_a_large_vocabulary(spark):
+    """Made-up language: 9,000 equally frequent words in 12 kinds that follow one another, and rare words."""
+    rng = random.Random(3)
+    text = lambda: [f"w{12 * rng.randrange(750) + i % 12}" for i in range(270)]
+    texts, fresh = [text() for _ in range(2000)], [text() for _ in range(20)]
+    scrambled = [rng.sample(words, len(words)) for words in fresh]
+    rare = [[f"once{i}"] for i in range(3000)] + [[f"twice{i // 2}"] for i in range(600)]
+    frame = lambda rows: spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)],
+                                               "doc_id long, text string")
+    model = masked_lm.train(frame(texts + rare))
+    scores = {r.doc_id: r for r in masked_lm.score(frame(fresh + scrambled + rare), model).collect()}
+    assert all(2 * scores[i].perplexity < scores[i + 20].perplexity for i in range(20))
+    logs = [scores[i].log_probability for i in range(40, 3640)]
+    assert np.allclose(logs[:3000], logs[0], atol=1e-4)
+    assert np.allclose(logs[3000:], logs[0] + np.log(2.5 / 1.5), atol=1e-4)
