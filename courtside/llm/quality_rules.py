@@ -7,6 +7,8 @@ histograms say little. Everything is built from column expressions, one pass ove
 
 from __future__ import annotations
 
+from math import log2, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,18 @@ COMMON_WORDS = {
 
 #: Largest distance from the references, and the fewest characters or words compared.
 MOST_CHARACTER_DISTANCE, LEAST_CHARACTERS = 0.2, 300
-MOST_WORD_DISTANCE, LEAST_WORDS = 0.33, 100
+LEAST_WORDS = 100
+
+
+def _distance_without(shares: dict[str, float]) -> float:
+    """The distance from ``shares`` of a text that has none of these words."""
+    common = sum(shares.values())
+    middle = 1 - common / 2
+    return sqrt((common - log2(middle) + (1 - common) * log2((1 - common) / middle)) / 2)
+
+
+#: Per language, as a share of the distance of a text without any common word, which depends on how common they are.
+MOST_WORD_DISTANCE = {language: 0.8 * _distance_without(shares) for language, shares in COMMON_WORDS.items()}
 
 
 def distance(counts: Column, reference: Column) -> Column:
@@ -130,6 +143,9 @@ def check_quality(docs: DataFrame, text: str = "text", language: str = "lang") -
     """
     checked = distances(measures(docs, text), text, language)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    most = F
+    for name, bound in MOST_WORD_DISTANCE.items():
+        most = most.when(F.col(f"`{language}`") == name, bound)
     far = ((F.coalesce("character_distance", F.lit(0.0)) > MOST_CHARACTER_DISTANCE)
-           | (F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE))
+           | F.coalesce(F.col("word_distance") > most, F.lit(False)))
     return checked.withColumns({"base_failed": failed, "kept": ~failed & ~far}).drop("_words")

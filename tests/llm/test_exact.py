@@ -108,6 +108,17 @@ def test_quality_measures_equal_brute_force(spark):
     assert [r.n_dup_lines for r in rows[:4]] == [0, 0, 0, 1]
 
 
+def test_texts_without_common_words_fail_in_every_language(spark):
+    rng = random.Random(8)
+    rare = [" ".join("".join(rng.choices("bcdfglmnoprstu", k=5)) for _ in range(150)) + "." for _ in range(4)]
+    usual = {k: " ".join(rng.choices([*v, "xxxxxx"], [*v.values(), 1 - sum(v.values())], k=1)[0].replace(
+        "xxxxxx", "".join(rng.choices("bcdfglmnoprstu", k=6))) for _ in range(600)) + "." for k, v in
+        quality_rules.COMMON_WORDS.items()}
+    rows = [(k, text, text == usual[k]) for k, other in zip(usual, rare, strict=True) for text in (other, usual[k])]
+    checked = quality_rules.check_quality(spark.createDataFrame(rows, "lang string, text string, expected boolean"))
+    assert [r.kept for r in checked.collect()] == [r[2] for r in rows]
+
+
 def test_context_reveals_unseen_identifiers_and_masking(spark):
     texts = [f"please dial +1 555 010 {i:04d} today" for i in range(20)]
     texts += ["please dial 5550109999 today", "part 5550108888 of it", None, "mail a.b@x.org_c@y.org, 1.2.3.256 or 1.2.3.4"]
