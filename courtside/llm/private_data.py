@@ -25,8 +25,11 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Anything that may identify somebody: at least six characters without a space, among them a digit or an @.
-IDENTIFIER = r"(?<![A-Za-z0-9_@.+-])(?=[A-Za-z_.+-]*+[0-9@])[A-Za-z0-9_@.+-]{6,}+"
+#: Short groups of digits, six digits or more, joined by single spaces, hyphens or brackets around a group.
+_GROUPS = (r"(?=(?:[\x20()-]{0,2}[0-9]){6})(?:\([0-9]{1,5}\)[\x20-]?|[0-9]{1,5}[\x20-])"
+           r"(?:\([0-9]{2,5}\)[\x20-]?|[0-9]{2,5}[\x20-]){0,5}[0-9]{2,5}(?![:.,/+-]?[A-Za-z0-9_@])")
+#: Anything that may identify somebody: such groups, or at least six characters without a space, among them a digit or an @.
+IDENTIFIER = rf"(?<![A-Za-z0-9_@.+-])(?:{_GROUPS}|(?=[A-Za-z_.+-]*+[0-9@])[A-Za-z0-9_@.+-]{{6,}}+)"
 
 #: Rounds of scoring, seeds that a context needs, and the confidence from which an identifier is reported.
 ROUNDS, LEAST_SEEDS, CONFIDENCE = 3, 3, 0.7
@@ -75,7 +78,7 @@ def find_by_form(docs: DataFrame, text: str = "text") -> DataFrame:
                           for kind, pattern in KINDS.items()}
                          | {"_any": F.when(clues["email"] | clues["ip"], _located(own, IDENTIFIER, "")).otherwise(none)})
             .withColumn("seeds", F.filter(F.concat(*(f"_{kind}" for kind in KINDS)), _valid))
-            .withColumn("others", F.filter("_any", lambda x: ~F.exists(
+            .withColumn("others", F.filter("_any", lambda x: (F.length(x["value"]) >= 6) & ~F.exists(
                 "seeds", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))))
             .drop("_digits", "_any", *(f"_{kind}" for kind in KINDS)))
 

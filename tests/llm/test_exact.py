@@ -128,3 +128,16 @@ def test_context_reveals_unseen_identifiers_and_masking(spark):
     assert found[23] == [(5, "email", 14), (14, "email", 22), (37, "ip", 44)]
     masked = {r.doc_id: r.text for r in private_data.personal_data(docs, mask=True).collect()}
     assert masked[20] == "please dial [phone] today" and masked[22] is None
+
+
+def test_context_reveals_numbers_written_in_groups(spark):
+    """All numbers are made up."""
+    numbers = ["555 123 4567", "030 123 45 67", "(555) 123-4568", "555-123-4569", "1 555 123 4560", "5550109999"]
+    texts = [f"please dial {number} 3 times" for number in numbers]
+    texts += ["part 555 123 4999 of it", "dial 12 34 now", "dial 2024 items"]
+    texts += [f"please dial +1 555 010 {i:04d} today" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in private_data.personal_data(docs).collect()}
+    assert [found[i] for i in range(9)] == [[(12, "phone", 12 + len(number))] for number in numbers] + [[]] * 3
+    masked = {r.doc_id: r.text for r in private_data.personal_data(docs, mask=True).collect()}
+    assert {masked[i] for i in range(6)} == {"please dial [phone] 3 times"}
