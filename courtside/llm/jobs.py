@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, extraction, licenses, masked_lm, pieces, private_data, quality_model, quality_rules, simhash, toxicity
+from courtside.llm import decontamination, extraction, infilling, licenses, masked_lm, pieces, private_data, quality_model, quality_rules, simhash, toxicity
 
 
 def find_package(spark: SparkSession) -> None:
@@ -116,3 +116,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(joined("base_spans"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of its text and of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    return infilling.digests(made).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                                          "restored_sha256")
