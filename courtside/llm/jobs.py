@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, extraction, infilling, licenses, masked_lm, pieces, private_data, quality_model, quality_rules, simhash, toxicity
+from courtside.llm import decontamination, extraction, infilling, licenses, masked_lm, negatives, pieces, private_data, quality_model, quality_rules, shingle_join, simhash, toxicity
 
 
 def find_package(spark: SparkSession) -> None:
@@ -123,3 +123,15 @@ def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
     made = infilling.fill_in_middle(_table(spark, folder, "documents"))
     return infilling.digests(made).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
                                           "restored_sha256")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a label in seven moved on by one."""
+    vectors = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by sharing nine tenths of their three-word shingles, with the smallest id of each group."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"), width=3, percent=90)
