@@ -28,6 +28,8 @@ from courtside.session import materialize
 SPARE = 2
 #: Shingles of one inverted index, on average.
 INDEX = 1 << 20
+#: Rows of the smaller side of a join up to which it goes to all executors; beyond, both sides are shuffled.
+SHARED_ROWS = 1 << 20
 #: How much a step in the heap costs against a probe of a long list, as DivideSkip weighs them.
 MU = 0.01
 
@@ -161,6 +163,12 @@ def _slice(slices: int):
     return F.pmod(F.xxhash64("node"), F.lit(slices))
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Written ``rows`` of at most three numbers each, to be sent to all executors if they are few enough."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= SHARED_ROWS else rows
+
+
 def _marked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of ``docs`` (``id``, ``text``): a hash of the row, its set as ``node`` and ``size``, and its parts."""
     source = docs.select("id", F.xxhash64("id", "text").alias("row"), "text")
@@ -209,12 +217,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(docs[f"`{doc_id}`"].alias("id"), docs[f"`{text}`"].alias("text"))
     marked = materialize(_marked(docs, width, percent))
     shown = marked.where("node is not null").select("node", F.explode("parts").alias("part"))
-    centres = materialize(shown.groupBy("part").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-                          .where("centre < last").select("part", "centre"))
+    centres = _shared(shown.groupBy("part").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+                      .where("centre < last").select("part", "centre"))
     near = materialize(shown.join(centres, "part").where("node <> centre").select("node", "centre").distinct())
 
     met = near.select("node").union(near.select("centre")).distinct()
-    rows = marked.join(met, "node").groupBy("node").agg(F.min("row").alias("row"))
+    rows = _shared(marked.select("node", "row").join(met, "node").groupBy("node").agg(F.min("row").alias("row")))
     sets = materialize(_sets(docs, rows, width))
     slices = 1 + (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) // INDEX
     asked = near.select(F.col("centre"), _slice(slices).alias("slice")).distinct()

@@ -58,10 +58,10 @@ def test_components_equal_brute_force(spark, monkeypatch, size):
     passage = [f"p{i}" for i in range(60)]
     texts = [None, "", " \n", "One two", "one  TWO", "one", "É a b", "é a b"]
     for _ in range(12):
-        base = [f"w{rng.randrange(400)}" for _ in range(rng.choice([12, 90, 250]))] + passage * rng.randrange(2)
+        base = [f"w{rng.randrange(400)}" for _ in range(rng.choice([12, 120, 250, 400]))] + passage * rng.randrange(2)
         for _ in range(9):
             texts.append(" ".join(changed(rng, base, rng.randrange(3))))
-            base = changed(rng, base, rng.randrange(3))
+            base = changed(rng, base, rng.randrange(2))
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[30]), (30, texts[30]), (500, texts[9].upper())]
     sets = [shingles(t) for _, t in rows]
     root = list(range(len(rows)))
