@@ -127,16 +127,19 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_family(spark: SparkSession, folder: str, family: str, grid: list[dict] | None) -> DataFrame:
+    """Validation accuracy of every setting, and the ROC area of the best (the first of equals)."""
     d = training_table(spark, folder)
     train, val = d.where(F.col("split") == "train"), d.where(F.col("split") == "validation")
+    grid = grid or tr.GRIDS[family]
+    held_out = train.withColumn("role", F.lit("train")).union(val.withColumn("role", F.lit("test"))).withColumn("fold", F.lit(0))
+    found = tr.fold_accuracies(held_out, mjobs.ML_FEATURES, family, grid)
+    best = max(range(len(grid)), key=lambda i: (found[i] is not None, found[i], -i))
     n = train.count()
-    rows = []
-    for i, params in enumerate(grid or tr.GRIDS[family]):
-        model = tr.fit_pipeline(train, mjobs.ML_FEATURES, family, params, scale=(family == "logistic"), n_train=n)
-        v_ev = tr.evaluate([model], val)
-        rows.append((family, i, tr.params_text(params), n, tr.accuracy([model], train), v_ev["accuracy"], v_ev["auc"]))
+    area = tr.evaluate([tr.fit_model(train, mjobs.ML_FEATURES, family, grid[best], n)], val)["auc"]
+    rows = [(family, i, tr.params_text(params), n, found[i], i == best, area if i == best else None)
+            for i, params in enumerate(grid)]
     return spark.createDataFrame(rows, "family string, candidate int, params string, train_rows long, "
-                                       "train_accuracy double, validation_accuracy double, validation_auc double")
+                                       "validation_accuracy double, chosen boolean, validation_auc double")
 
 
 def fit_logistic(spark: SparkSession, folder: str, grid: list[dict] | None = None) -> DataFrame:
@@ -145,7 +148,7 @@ def fit_logistic(spark: SparkSession, folder: str, grid: list[dict] | None = Non
 
 
 def fit_random_forest(spark: SparkSession, folder: str, grid: list[dict] | None = None) -> DataFrame:
-    """Random forests over trees, depth and leaf size."""
+    """Random forests over trees, depth, and the least rows of a split and of a leaf."""
     return _fit_family(spark, folder, "random_forest", grid)
 
 
@@ -155,7 +158,7 @@ def fit_gradient_boosting(spark: SparkSession, folder: str, grid: list[dict] | N
 
 
 def fit_sampled_boosting(spark: SparkSession, folder: str, grid: list[dict] | None = None) -> DataFrame:
-    """Boosted trees sampling rows and, per split, columns."""
+    """Boosted trees sampling rows and columns for each tree."""
     return _fit_family(spark, folder, "sampled_boosting", grid)
 
 
@@ -163,8 +166,7 @@ def cross_validate(spark: SparkSession, folder: str, family: str = "logistic", p
     """Accuracy per stratified fold of training games, with mean and population spread."""
     d = training_table(spark, folder).where(F.col("split") == "train")
     d = materialize(splits.stratified_folds(d, "label", "game_id", 5))
-    res = tr.cross_validate(d, mjobs.ML_FEATURES, family, params or tr.PLAIN_SETTINGS[family],
-                            scale=(family == "logistic"))
+    res = tr.cross_validate(d, mjobs.ML_FEATURES, family, params or tr.PLAIN_SETTINGS[family])
     summ = tr.fold_summary(res)
     return spark.createDataFrame([(family, r["fold"], r["accuracy"], summ["mean_accuracy"], summ["std_accuracy"])
                                   for r in res],
@@ -178,7 +180,7 @@ def _search_all(spark: SparkSession, d: DataFrame, grids: dict, features: list[s
     out = []
     for fam in tr.FAMILY_ORDER:
         if fam in grids:
-            out.append(tr.grid_search(folds, train, val, features, fam, grids[fam], scale=(fam == "logistic")))
+            out.append(tr.grid_search(folds, train, val, features, fam, grids[fam]))
     return out
 
 
@@ -225,8 +227,8 @@ def soft_vote(spark: SparkSession, folder: str, grids: dict | None = None) -> Da
 def feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Top features of a fitted forest by importance and of a logistic model by coefficient size."""
     d = training_table(spark, folder).where(F.col("split") == "train")
-    rf = tr.fit_pipeline(d, mjobs.ML_FEATURES, "random_forest", tr.PLAIN_SETTINGS["random_forest"], scale=False)
-    lr = tr.fit_pipeline(d, mjobs.ML_FEATURES, "logistic", tr.PLAIN_SETTINGS["logistic"])
+    rf = tr.fit_model(d, mjobs.ML_FEATURES, "random_forest", tr.PLAIN_SETTINGS["random_forest"])
+    lr = tr.fit_model(d, mjobs.ML_FEATURES, "logistic", tr.PLAIN_SETTINGS["logistic"])
     a = tr.feature_importance(rf, spark, k).withColumn("model", F.lit("random_forest"))
     b = tr.feature_importance(lr, spark, k).withColumn("model", F.lit("logistic"))
     return a.unionByName(b).select("model", "kind", "feature", "value")
@@ -236,7 +238,7 @@ def persist_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save a fitted pipeline (feature list, scaler, classifier), reload it and compare predictions."""
     d = training_table(spark, folder)
     train, val = d.where(F.col("split") == "train"), d.where(F.col("split") == "validation")
-    model = tr.fit_pipeline(train, mjobs.ML_FEATURES, "logistic", tr.PLAIN_SETTINGS["logistic"])
+    model = tr.fit_model(train, mjobs.ML_FEATURES, "logistic", tr.PLAIN_SETTINGS["logistic"])
     path = tr.save_model(model, work_folder(spark, "model"))
     again = tr.load_model(path)
     a = tr.score(model, val, "p1").select("game_id", "p1")
@@ -286,33 +288,26 @@ def baseline_table(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(x)
 
 
-def _compare_by_cv(spark: SparkSession, x: DataFrame, features: list[str], candidates: list[tuple]) -> DataFrame:
+def _compare_by_cv(spark: SparkSession, x: DataFrame, features: list[str], candidates: dict[str, dict]) -> DataFrame:
+    """Families with one setting each by five-fold accuracy; the best is refit and scored on the hold-out."""
     train = materialize(splits.stratified_folds(x.where(F.col("split") == "train"), "label", "game_id", 5))
     test = x.where(F.col("split") == "test")
-    rows = []
-    for name, family, params, scale in candidates:
-        res = tr.cross_validate(train, features, family, params, scale=scale)
-        s = tr.fold_summary(res)
-        rows.append([name, s["mean_accuracy"], s["std_accuracy"], family, params, scale])
-    best = max(range(len(rows)), key=lambda i: (rows[i][1] or 0.0, -i))
-    name, _, _, family, params, scale = rows[best]
-    model = tr.fit_pipeline(train, features, family, params, scale)
-    ev = tr.evaluate([model], test)
-    out = [(r[0], r[1], r[2], i == best, ev["accuracy"] if i == best else None, ev["auc"] if i == best else None)
-           for i, r in enumerate(rows)]
+    found = {f: tr.fold_summary(tr.cross_validate(train, features, f, p)) for f, p in candidates.items()}
+    best = max(candidates, key=lambda f: found[f]["mean_accuracy"] or 0.0)
+    ev = tr.evaluate([tr.fit_model(train, features, best, candidates[best])], test)
+    out = [(f, s["mean_accuracy"], s["std_accuracy"], f == best, *([ev["accuracy"], ev["auc"]] if f == best else [None] * 2))
+           for f, s in found.items()]
     return spark.createDataFrame(out, "model string, cv_accuracy double, cv_std double, chosen boolean, "
                                       "test_accuracy double, test_auc double")
 
 
-def train_baseline(spark: SparkSession, folder: str, trees: int = 100, depth: int = 30) -> DataFrame:
-    """Final games, nine simple features, 80/20 split: scaled logistic against an unscaled forest by
-    five-fold accuracy; the better one is refit and scored on the hold-out. Trees grow to the greatest depth that
-    Spark allows."""
-    x = baseline_table(spark, folder)
-    return _compare_by_cv(spark, x, BASELINE_FEATURES, [
-        ("logistic", "logistic", tr.PLAIN_SETTINGS["logistic"], True),
-        ("random_forest", "random_forest", {"trees": trees, "depth": depth, "min_leaf": 1}, False),
-    ])
+def train_baseline(spark: SparkSession, folder: str, trees: int = 100) -> DataFrame:
+    """Final games, nine simple features, 80/20 split: logistic regression against a forest of fully grown trees by
+    five-fold accuracy; the better one is refit and scored on the hold-out."""
+    return _compare_by_cv(spark, baseline_table(spark, folder), BASELINE_FEATURES, {
+        "logistic": tr.PLAIN_SETTINGS["logistic"],
+        "random_forest": tr.PLAIN_SETTINGS["random_forest"] | {"trees": trees},
+    })
 
 
 def enhanced_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, list[str]]:
@@ -335,17 +330,17 @@ def enhanced_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 def train_enhanced(spark: SparkSession, folder: str, trees: int = 200, rounds: int = 100) -> DataFrame:
     """Matchup-card features, 80/20 split: logistic, forest and boosting compared by five-fold accuracy."""
     x, features = enhanced_table(spark, folder)
-    return _compare_by_cv(spark, x, features, [
-        ("logistic", "logistic", tr.PLAIN_SETTINGS["logistic"], True),
-        ("random_forest", "random_forest", {"trees": trees, "depth": 10, "min_leaf": 1}, False),
-        ("gradient_boosting", "gradient_boosting", {"rounds": rounds, "rate": 0.1, "depth": 3, "subsample": 1.0}, False),
-    ])
+    return _compare_by_cv(spark, x, features, {
+        "logistic": tr.PLAIN_SETTINGS["logistic"],
+        "random_forest": tr.PLAIN_SETTINGS["random_forest"] | {"trees": trees, "depth": 10},
+        "gradient_boosting": tr.PLAIN_SETTINGS["gradient_boosting"] | {"rounds": rounds},
+    })
 
 
 def predict_games(spark: SparkSession, folder: str) -> DataFrame:
     """Score requested matchups with a saved model: win probabilities, confidence and predicted winner."""
     x, features = enhanced_table(spark, folder)
-    model = tr.fit_pipeline(x.where(F.col("split") == "train"), features, "logistic", tr.PLAIN_SETTINGS["logistic"])
+    model = tr.fit_model(x.where(F.col("split") == "train"), features, "logistic", tr.PLAIN_SETTINGS["logistic"])
     model = tr.load_model(tr.save_model(model, work_folder(spark, "matchup-model")))
     req = mjobs.requests(spark, folder)
     m = mjobs.matchup_frame(req, mjobs.cards(spark, folder))

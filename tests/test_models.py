@@ -31,22 +31,22 @@ def table(spark):
     return spark.createDataFrame(rows, "game_id string, x1 double, x2 double, noise double, label double, split string")
 
 
-@pytest.mark.parametrize("family,params,scale", [
-    ("logistic", {"C": 1.0, "penalty": "l2"}, True),
-    ("logistic", {"C": 10.0, "penalty": "l1"}, True),
-    ("random_forest", {"trees": 20, "depth": 5, "min_leaf": 1}, False),
-    ("gradient_boosting", {"rounds": 15, "rate": 0.1, "depth": 3, "subsample": 1.0}, False),
-    ("sampled_boosting", {"rounds": 15, "rate": 0.1, "depth": 3, "subsample": 0.8, "colsample": 0.8}, False),
+@pytest.mark.parametrize("family,params", [
+    ("logistic", {"C": 1.0, "penalty": "l2"}),
+    ("logistic", {"C": 10.0, "penalty": "l1"}),
+    ("random_forest", {"trees": 20, "depth": 5, "min_leaf": 1}),
+    ("gradient_boosting", {"rounds": 15, "rate": 0.1, "depth": 3, "subsample": 1.0}),
+    ("sampled_boosting", {"rounds": 15, "rate": 0.1, "depth": 3, "subsample": 0.8, "colsample": 0.8}),
 ])
-def test_families_learn_held_out(spark, table, family, params, scale):
-    model = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, family, params, scale)
+def test_families_learn_held_out(spark, table, family, params):
+    model = tr.fit_model(table.where("split = 'train'"), FEATURES, family, params)
     ev = tr.evaluate([model], table.where("split = 'test'"))
     assert ev["accuracy"] > 0.8
     assert ev["auc"] > 0.85
 
 
 def test_save_load_round_trip_and_missing_part(spark, table):
-    model = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
+    model = tr.fit_model(table.where("split = 'train'"), FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
     path = tr.save_model(model, os.path.join(tempfile.mkdtemp(prefix="model-"), "m"))
     again = tr.load_model(path)
     assert again.stages[1].getInputCols() == [c + "__z" for c in FEATURES]
@@ -64,8 +64,8 @@ def test_save_load_round_trip_and_missing_part(spark, table):
 
 def test_soft_vote_is_mean_probability(spark, table):
     train, test = table.where("split = 'train'"), table.where("split = 'test'")
-    m1 = tr.fit_pipeline(train, FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
-    m2 = tr.fit_pipeline(train, FEATURES, "random_forest", {"trees": 10, "depth": 4, "min_leaf": 1}, False)
+    m1 = tr.fit_model(train, FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
+    m2 = tr.fit_model(train, FEATURES, "random_forest", {"trees": 10, "depth": 4, "min_leaf": 1})
     v = tr.soft_vote([m1, m2], test).select("game_id", "p")
     s1 = tr.score(m1, test, "p1").select("game_id", "p1")
     s2 = tr.score(m2, test, "p2").select("game_id", "p2")
@@ -78,8 +78,8 @@ def test_soft_vote_is_mean_probability(spark, table):
 
 def test_saved_voters_give_the_same_probabilities(spark, table):
     train, test = table.where("split = 'train'"), table.where("split = 'test'")
-    models = [tr.fit_pipeline(train, FEATURES, "logistic", {"C": 1.0, "penalty": "l2"}),
-              tr.fit_pipeline(train, FEATURES, "random_forest", {"trees": 5, "depth": 4, "min_leaf": 1}, False)]
+    models = [tr.fit_model(train, FEATURES, "logistic", {"C": 1.0, "penalty": "l2"}),
+              tr.fit_model(train, FEATURES, "random_forest", {"trees": 5, "depth": 4, "min_leaf": 1})]
     again = tr.load_voters(tr.save_voters(models, os.path.join(tempfile.mkdtemp(prefix="voters-"), "m")))
     probabilities = lambda ms: {r.game_id: r.p for r in tr.vote(ms, test).collect()}
     assert len(again) == 2 and probabilities(again) == probabilities(models)
@@ -91,7 +91,7 @@ def _result(model, share, family):
 
 def test_the_vote_is_chosen_only_if_it_beats_the_best_model(spark, table):
     d = table.withColumn("split", F.when(F.col("split") == "test", "validation").otherwise(F.col("split")))
-    good = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
+    good = tr.fit_model(table.where("split = 'train'"), FEATURES, "logistic", {"C": 1.0, "penalty": "l2"})
     share = tr.accuracy([good], d.where("split = 'validation'"))
     res = [_result(good, share - 0.1, "a"), _result(good, share, "b"), _result(None, None, "c")]
     best, models, found = modeling._choose(d, res)
@@ -108,8 +108,8 @@ def test_games_that_cards_hold_are_not_learned_from(spark, data_root):
 
 
 def test_feature_importance_lists_known_features(spark, table):
-    m = tr.fit_pipeline(table.where("split = 'train'"), FEATURES, "random_forest",
-                        {"trees": 10, "depth": 4, "min_leaf": 1}, False)
+    m = tr.fit_model(table.where("split = 'train'"), FEATURES, "random_forest",
+                        {"trees": 10, "depth": 4, "min_leaf": 1})
     rows = tr.feature_importance(m, spark, 2).collect()
     assert len(rows) == 2
     assert rows[0]["feature"] == "x1"
