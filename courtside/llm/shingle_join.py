@@ -135,8 +135,11 @@ class Index:
         return owners[100 * overlap >= percent * union]
 
 
-def _search(sets: DataFrame, asked: DataFrame, slices: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` from each set ``node`` of ``asked`` to the similar sets of the index named in ``slice``."""
+def _search(sets: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect each set ``node`` of ``asked`` with all similar sets of the index in its ``slice``.
+
+    Sets that an index has already connected get no further links to each other, so there are never more links than sets.
+    """
     def flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         column = column.combine_chunks()
         offsets = column.offsets.to_numpy()
@@ -145,22 +148,34 @@ def _search(sets: DataFrame, asked: DataFrame, slices: int, percent: int) -> Dat
     def run(held: pa.Table, queries: pa.Table) -> pa.Table:
         nodes, pairs = held["node"].to_numpy(), []
         if held.num_rows and queries.num_rows:
-            index = Index(*flat(held["shingles"]))
+            index, group = Index(*flat(held["shingles"])), np.arange(len(nodes))
             shingles, rows = flat(queries["shingles"])
             for i, node in enumerate(queries["node"].to_numpy()):
-                near = nodes[index.similar(shingles[rows[i]:rows[i + 1]], percent)]
-                pairs.append(np.stack([np.full(len(near), node), near])[:, near != node])
+                near = index.similar(shingles[rows[i]:rows[i + 1]], percent)
+                groups, first = np.unique(group[near], return_index=True)
+                own = group[near[nodes[near] == node]]
+                linked = nodes[near[first[~np.isin(groups, own)]]]
+                pairs.append(np.stack([np.full(len(linked), node), linked]))
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], 1)
         return pa.table({"a": a, "b": b})
 
     # Renaming gives the columns of the second side an identity of their own.
-    queries = asked.join(sets, "node").select("node", "slice", "shingles").toDF("node", "slice", "shingles")
-    return (sets.withColumn("slice", _slice(slices)).groupBy("slice").cogroup(queries.groupBy("slice"))
+    queries = asked.join(sets.select("node", "shingles"), "node").select("node", "slice", "shingles")
+    return (sets.groupBy("slice").cogroup(queries.toDF("node", "slice", "shingles").groupBy("slice"))
             .applyInArrow(run, "a long, b long"))
 
 
-def _slice(slices: int):
-    return F.pmod(F.xxhash64("node"), F.lit(slices))
+def _slices(near: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``slice`` of the index for each ``node`` of ``near``: sets around a centre stay together if they fit in one."""
+    homes = (near.union(near.select("centre", "centre")).groupBy("node").agg(F.min("centre").alias("home"))
+             .join(sizes, "node"))
+    homes = materialize(homes)
+    count = 1 + (homes.agg(F.sum("size")).first()[0] or 0) // INDEX
+    spread = materialize(homes.groupBy("home").agg((F.sum("size") / INDEX).cast("long").alias("more")))
+    place = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("more") + 1))
+    return homes.join(spread, "home").select("node", F.pmod(place, F.lit(count)).alias("slice"))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -191,17 +206,18 @@ def _marked(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """The shingles of the texts that ``rows`` names by ``row``, each with its ``node``."""
+    """The shingles of the texts that ``rows`` names by ``row``, each with its ``node`` and ``slice``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for shingles, ends in shingle_sets(batch.column(1), width):
+            for shingles, ends in shingle_sets(batch.column(2), width):
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lists)), lists], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(lists)) for c in batch.columns[:2]), lists],
+                                                 ["node", "slice", "shingles"])
                 at += len(lists)
 
-    texts = docs.select(F.xxhash64("id", "text").alias("row"), "text").join(rows, "row").select("node", "text")
-    return texts.mapInArrow(run, "node long, shingles array<long>")
+    texts = docs.select(F.xxhash64("id", "text").alias("row"), "text").join(rows, "row").select("node", "slice", "text")
+    return texts.mapInArrow(run, "node long, slice long, shingles array<long>")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3,
@@ -221,20 +237,21 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                       .where("centre < last").select("part", "centre"))
     near = materialize(shown.join(centres, "part").where("node <> centre").select("node", "centre").distinct())
 
-    met = near.select("node").union(near.select("centre")).distinct()
-    rows = _shared(marked.select("node", "row").join(met, "node").groupBy("node").agg(F.min("row").alias("row")))
-    sets = materialize(_sets(docs, rows, width))
-    slices = 1 + (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) // INDEX
-    asked = near.select(F.col("centre"), _slice(slices).alias("slice")).distinct()
-    links = materialize(_search(sets, asked.withColumnRenamed("centre", "node"), slices, percent))
+    of_sets = marked.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("size").alias("size"))
+    slices = materialize(_slices(near, of_sets.select("node", "size")))
+    sets = materialize(_sets(docs, _shared(of_sets.select("node", "row").join(slices, "node")), width))
+    asked = materialize(near.join(slices, "node").select("centre", "slice").distinct())
+    links = materialize(_search(sets, asked.withColumnRenamed("centre", "node"), percent))
 
-    # Sets in other components than their centre look for links with all others around it.
+    # Where the sets around a centre are not all connected, those apart from it look for links with the others.
     roots = components(links)
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    apart = materialize(near.join(root("node"), "node", "left").join(root("centre"), "centre", "left").where(
-        F.coalesce("node_root", "node") != F.coalesce("centre_root", "centre")).select("node", "centre"))
-    others = apart.join(asked, "centre").select("node", "slice").distinct()
-    roots = components(links.union(_search(sets, others, slices, percent)))
+    around = materialize(near.join(root("node"), "node", "left").join(root("centre"), "centre", "left").select(
+        "node", "centre", F.coalesce("node_root", "node").alias("own"), F.coalesce("centre_root", "centre").alias("other")))
+    parted = around.groupBy("centre").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first < last")
+    others = (around.where("own <> other").join(parted, "centre").select("node", "centre")
+              .join(asked, "centre").select("node", "slice").distinct())
+    roots = components(links.union(_search(sets, others, percent)))
 
     distinct = marked.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
     grouped = distinct.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
