@@ -51,18 +51,15 @@ def latest_per_key(df: DataFrame, key: str, order=FETCH_ORDER) -> DataFrame:
     return agg.select(key, *[F.col("_row." + c).alias(c) for c in payload])
 
 
-def current_events(files: DataFrame, *fields: str) -> DataFrame:
-    """Current event of every game id: ``game_id``, fetch columns and the ``event`` struct.
+def current_events(files: DataFrame, **columns: Column) -> DataFrame:
+    """``game_id``, the given columns and the fetch order of the current event of every game.
 
-    ``fields`` optionally narrows the carried event to the listed top-level event fields, so the
-    aggregation moves less data (``id`` is always kept).
+    The columns are worked out on each fetched event, before the current one is chosen, so that only they are
+    shuffled and not the event's documents.
     """
-    ev = explode_events(files)
-    if fields:
-        keep = ["id"] + [f for f in fields if f != "id"]
-        ev = ev.withColumn("event", F.struct(*[F.col("event." + f).alias(f) for f in keep]))
-    ev = ev.withColumn("game_id", F.col("event.id"))
-    return latest_per_key(ev, "game_id")
+    rows = explode_events(files).select(F.col("event.id").alias("game_id"), *FETCH_ORDER,
+                                        *[column.alias(name) for name, column in columns.items()])
+    return latest_per_key(rows, "game_id")
 
 
 def first_competition(event: str = "event") -> Column:

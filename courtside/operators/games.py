@@ -34,6 +34,42 @@ def _away(cs: Column) -> Column:
     return F.get(F.filter(cs, lambda x: ~_is_home(x)), 0)
 
 
+def _brief(c: Column) -> Column:
+    """What games tell of a competitor."""
+    return F.struct(c["team"]["id"].alias("team_id"), c["team"]["displayName"].alias("team_name"),
+                    c["team"]["abbreviation"].alias("team_abbrev"), c["score"].alias("score"), c["winner"].alias("winner"))
+
+
+def _with_box(c: Column) -> Column:
+    """The same with the competitor's box score."""
+    stats = c["statistics"]
+    three = first_stat(stats, "threepointpct")
+    return F.struct(_brief(c).alias("team"), F.struct(
+        first_stat(stats, "rebounds").alias("rebounds"), first_stat(stats, "assists").alias("assists"),
+        first_stat(stats, "fieldgoalpct").alias("fg"), first_stat(stats, "freethrowpct").alias("ft"),
+        F.when(three != 0, three).otherwise(first_stat(stats, "threepointfieldgoalpct")).alias("three")).alias("box"))
+
+
+def first_stat(stats: Column, name: str) -> Column:
+    """First statistic named ``name``; text that is not a plain number, or an absent value, counts as 0."""
+    hit = F.get(F.filter(stats, lambda s: stat_name(s["name"]) == F.lit(name)), 0)
+    return F.coalesce(decimal_text(hit["displayValue"]), F.lit(0.0))
+
+
+def _sides(cs: Column, which: int, box: bool) -> dict[str, Column]:
+    """The home competitor ``h`` and the other one ``a`` (the first, 0, or the last, -1, of several)."""
+    found = {"h": _is_home, "a": lambda x: ~_is_home(x)}
+    pick = (lambda c: F.get(c, 0)) if which == 0 else (lambda c: F.try_element_at(c, F.lit(-1)))
+    return {k: pick(F.transform(F.filter(cs, test), _with_box if box else _brief)) for k, test in found.items()}
+
+
+def _unpacked(games: DataFrame, box: bool) -> DataFrame:
+    """``h`` and ``a`` as plain sides, with the box scores as ``home_box`` and ``away_box``."""
+    if not box:
+        return games
+    return games.withColumns({"home_box": F.col("h.box"), "away_box": F.col("a.box"), "h": F.col("h.team"), "a": F.col("a.team")})
+
+
 def stat_name(c: Column) -> Column:
     """Statistic name as used in feature names: lower case, spaces as underscores."""
     return F.replace(F.lower(c), F.lit(" "), F.lit("_"))
@@ -91,50 +127,34 @@ SUMMARY_COLUMNS = (
 
 def current_summaries(files: DataFrame) -> DataFrame:
     """Game summaries of current events only (latest fetch per game id)."""
-    cur = current_events(files, "date", "status", "season", "competitions")
-    return game_summaries_from_current(cur)
-
-
-def game_summaries_from_current(cur: DataFrame) -> DataFrame:
-    cs = competitors()
-    comp = first_competition()
-    ev = cur.where(F.coalesce(_two_sided(cs), F.lit(False))).select(
-        "game_id", "file_name", "fetched_at", "position", "request_date", "league_slug",
-        F.col("event.date").alias("date"), F.col("event.status.type.description").alias("status"),
-        _home(cs).alias("h"), _away(cs).alias("a"),
-        comp["venue"]["fullName"].alias("venue"), comp["attendance"].alias("attendance"),
-        F.col("event.season.year").cast("int").alias("season"),
-    )
-    return ev.select(
-        "game_id", "file_name", "fetched_at", "position", "request_date", "league_slug", "date", "status",
-        F.col("h.team.id").alias("home_team_id"), F.col("h.team.displayName").alias("home_team_name"),
-        F.col("h.team.abbreviation").alias("home_team_abbrev"), int_text(F.col("h.score")).alias("home_score"),
-        F.col("a.team.id").alias("away_team_id"), F.col("a.team.displayName").alias("away_team_name"),
-        F.col("a.team.abbreviation").alias("away_team_abbrev"), int_text(F.col("a.score")).alias("away_score"),
-        "venue", "attendance", "season",
-    )
-
-
-def game_results_full(files: DataFrame) -> DataFrame:
+    cs, comp, event = competitors(), first_competition(), F.col("event")
+    ev = current_events(
+        files, request_date=F.col("request_date"), league_slug=F.col("league_slug"), date=event["date"],
+        status=event["status"]["type"]["description"], two_sided=F.coalesce(_two_sided(cs), F.lit(False)),
+        **_sides(cs, 0, False), venue=comp["venue"]["fullName"], attendance=comp["attendance"],
+        season=event["season"]["year"].cast("int")).where("two_sided")
+    side = lambda name, s: [F.col(f"{s}.team_id").alias(f"{name}_team_id"), F.col(f"{s}.team_name").alias(f"{name}_team_name"),
+                            F.col(f"{s}.team_abbrev").alias(f"{name}_team_abbrev"), int_text(F.col(f"{s}.score")).alias(f"{name}_score")]
+    return ev.select("game_id", "file_name", "fetched_at", "position", "request_date", "league_slug", "date", "status",
+                     *side("home", "h"), *side("away", "a"), "venue", "attendance", "season")
+
+
+def game_results_full(files: DataFrame, box: bool = False) -> DataFrame:
     """Current finished games with the results reader's defaults, plus league and team abbreviations.
 
     Unplayed statuses (Scheduled, Postponed, Canceled) are dropped; a NULL status is 'Unknown' and kept.
-    Empty or NULL score text is 0; other non-integer text drops the game. A tie is an away win.
+    Empty or NULL score text is 0; other non-integer text drops the game. A tie is an away win. With ``box``, both
+    box scores are kept as ``home_box`` and ``away_box``; ``files`` must then hold the statistics.
     """
-    cur = current_events(files, "date", "status", "season", "competitions")
-    cs = competitors()
-    comp = first_competition()
-    g = cur.where(F.coalesce(_two_sided(cs), F.lit(False))).select(
-        "game_id", "league_slug", "request_date",
-        iso_utc(F.col("event.date")).alias("event_time"),
-        F.coalesce(F.col("event.status.type.description"), F.lit("Unknown")).alias("status"),
-        F.col("event.season.year").cast("int").alias("season_year"),
-        _home(cs).alias("h"), _away(cs).alias("a"),
-        F.coalesce(comp["venue"]["fullName"], F.lit("")).alias("venue"),
-        F.coalesce(comp["attendance"], F.lit(0).cast("bigint")).alias("attendance"),
-        F.coalesce(comp["conferenceCompetition"], F.lit(False)).alias("conference_game"),
-    )
-    g = g.where(~F.col("status").isin(*UNPLAYED)).select(
+    cs, comp, event = competitors(), first_competition(), F.col("event")
+    g = current_events(
+        files, league_slug=F.col("league_slug"), request_date=F.col("request_date"), event_time=iso_utc(event["date"]),
+        status=F.coalesce(event["status"]["type"]["description"], F.lit("Unknown")),
+        season_year=event["season"]["year"].cast("int"), two_sided=F.coalesce(_two_sided(cs), F.lit(False)),
+        **_sides(cs, 0, box), venue=F.coalesce(comp["venue"]["fullName"], F.lit("")),
+        attendance=F.coalesce(comp["attendance"], F.lit(0).cast("bigint")),
+        conference_game=F.coalesce(comp["conferenceCompetition"], F.lit(False))).where("two_sided")
+    g = _unpacked(g, box).where(~F.col("status").isin(*UNPLAYED)).select(
         "*",
         score_or_zero(F.col("h.score")).alias("home_score"),
         score_or_zero(F.col("a.score")).alias("away_score"),
@@ -142,7 +162,7 @@ def game_results_full(files: DataFrame) -> DataFrame:
     home_win = F.when(F.col("home_score") > F.col("away_score"), 1).otherwise(0)
     return g.select(
         "game_id", "event_time", "status",
-        F.col("h.team.id").alias("home_team_id"), F.col("a.team.id").alias("away_team_id"),
+        F.col("h.team_id").alias("home_team_id"), F.col("a.team_id").alias("away_team_id"),
         "home_score", "away_score",
         F.when(home_win == 1, F.lit("home")).otherwise(F.lit("away")).alias("winner"),
         home_win.alias("home_win"), (1 - home_win).alias("away_win"),
@@ -150,10 +170,9 @@ def game_results_full(files: DataFrame) -> DataFrame:
         (F.col("home_score") + F.col("away_score")).alias("total_points"),
         "venue", "attendance",
         "league_slug", "request_date", "season_year", "conference_game",
-        F.col("h.team.abbreviation").alias("home_team_abbrev"),
-        F.col("a.team.abbreviation").alias("away_team_abbrev"),
-        F.col("h.team.displayName").alias("home_team_name"),
-        F.col("a.team.displayName").alias("away_team_name"),
+        F.col("h.team_abbrev").alias("home_team_abbrev"), F.col("a.team_abbrev").alias("away_team_abbrev"),
+        F.col("h.team_name").alias("home_team_name"), F.col("a.team_name").alias("away_team_name"),
+        *(["home_box", "away_box"] if box else []),
     )
 
 
@@ -167,30 +186,24 @@ def game_results(files: DataFrame) -> DataFrame:
     return game_results_full(files).select(*RESULT_COLUMNS)
 
 
-def game_details(files: DataFrame, keep_sides: bool = False) -> DataFrame:
+def game_details(files: DataFrame, box: bool = False, moments: bool = False) -> DataFrame:
     """Detailed reading: last home and last non-home competitor, venue, flags and an absolute margin.
 
-    With ``keep_sides`` the two competitor structs (``h``, ``a``), the league and the event time are kept
-    for the team aggregates built on this reading.
+    ``moments`` keeps the league and the event time as well, and ``box`` both box scores as ``home_box`` and
+    ``away_box``; ``files`` must then hold the statistics.
     """
-    cur = current_events(files, "name", "date", "status", "season", "competitions")
-    comp = first_competition()
-    cs = comp["competitors"]
-    g = cur.where(F.coalesce(F.size(F.col("event.competitions")) >= 1, F.lit(False))).select(
-        "game_id", "league_slug",
-        F.col("event.name").alias("name"),
-        F.col("event.season.year").cast("int").alias("season_year"),
-        F.coalesce(F.col("event.season.slug"), F.lit("regular")).alias("season_type"),
-        F.col("event.status.type.description").alias("status"),
-        F.try_element_at(F.filter(cs, _is_home), F.lit(-1)).alias("h"),
-        F.try_element_at(F.filter(cs, lambda x: ~_is_home(x)), F.lit(-1)).alias("a"),
-        F.coalesce(comp["neutralSite"], F.lit(False)).alias("neutral_site"),
-        F.coalesce(comp["conferenceCompetition"], F.lit(False)).alias("conference_game"),
-        comp["venue"]["id"].alias("venue_id"), comp["venue"]["fullName"].alias("venue_name"),
-        comp["venue"]["address"]["city"].alias("venue_city"), comp["venue"]["address"]["state"].alias("venue_state"),
-        F.coalesce(comp["venue"]["indoor"], F.lit(True)).alias("indoor"),
-        iso_utc(F.col("event.date")).alias("event_time"),
-    )
+    comp, event = first_competition(), F.col("event")
+    place = comp["venue"]
+    g = current_events(
+        files, league_slug=F.col("league_slug"), competitions=F.size(event["competitions"]), name=event["name"],
+        season_year=event["season"]["year"].cast("int"), season_type=F.coalesce(event["season"]["slug"], F.lit("regular")),
+        status=event["status"]["type"]["description"], **_sides(comp["competitors"], -1, box),
+        neutral_site=F.coalesce(comp["neutralSite"], F.lit(False)),
+        conference_game=F.coalesce(comp["conferenceCompetition"], F.lit(False)),
+        venue_id=place["id"], venue_name=place["fullName"], venue_city=place["address"]["city"],
+        venue_state=place["address"]["state"], indoor=F.coalesce(place["indoor"], F.lit(True)),
+        event_time=iso_utc(event["date"]))
+    g = _unpacked(g.where("competitions >= 1"), box)
 
     def side_score(s: str) -> Column:
         return F.when(F.col(s).isNotNull(), score_or_zero(F.col(s + ".score")))
@@ -201,13 +214,13 @@ def game_details(files: DataFrame, keep_sides: bool = False) -> DataFrame:
     g = g.select("*", side_score("h").alias("home_score"), side_score("a").alias("away_score"))
     return g.select(
         "game_id", "name", "season_year", "season_type", "status",
-        F.col("h.team.id").alias("home_team_id"), F.col("a.team.id").alias("away_team_id"),
+        F.col("h.team_id").alias("home_team_id"), F.col("a.team_id").alias("away_team_id"),
         "home_score", "away_score", side_winner("h").alias("home_winner"), side_winner("a").alias("away_winner"),
         "neutral_site", "conference_game", "venue_id", "venue_name", "venue_city", "venue_state", "indoor",
         F.abs(F.col("home_score") - F.col("away_score")).alias("point_differential"),
         (F.col("home_score") + F.col("away_score")).alias("total_points"),
         F.coalesce(F.col("status") == "Final", F.lit(False)).alias("game_completed"),
-        *([F.col("h"), F.col("a"), F.col("league_slug"), F.col("event_time")] if keep_sides else []),
+        *(["league_slug", "event_time"] if moments else []), *(["home_box", "away_box"] if box else []),
     )
 
 
@@ -219,40 +232,28 @@ def scheduled_games(files: DataFrame, day) -> DataFrame:
     day_col = F.lit(day).cast("date")
     day_files = files.where((F.col("request_date") == day_col)
                             & (file_date(F.col("file_name"), "scoreboard_") == day_col))
-    cur = current_events(day_files, "date", "status", "competitions")
-    cs = competitors()
-    home = F.get(F.filter(cs, lambda x: x["homeAway"] == "home"), 0)
-    away = F.get(F.filter(cs, lambda x: x["homeAway"] == "away"), 0)
-    g = cur.select(
-        "game_id", F.col("event.date").alias("date"), F.col("event.status.type.description").alias("status"),
-        first_competition()["venue"]["fullName"].alias("venue"), home.alias("h"), away.alias("a"),
-    ).select(
-        "game_id", "date", "status", "venue",
-        F.col("h.team.id").alias("home_team_id"), F.col("h.team.displayName").alias("home_team_name"),
-        F.col("h.team.abbreviation").alias("home_team_abbrev"),
-        F.col("a.team.id").alias("away_team_id"), F.col("a.team.displayName").alias("away_team_name"),
-        F.col("a.team.abbreviation").alias("away_team_abbrev"),
-    )
+    side = lambda name: F.get(F.transform(F.filter(competitors(), lambda x: x["homeAway"] == name), _brief), 0)
+    event = F.col("event")
+    g = current_events(day_files, date=event["date"], status=event["status"]["type"]["description"],
+                       venue=first_competition()["venue"]["fullName"], h=side("home"), a=side("away"))
+    g = g.select("game_id", "date", "status", "venue", *[F.col(f"{s}.{c}").alias(f"{name}_{c}") for name, s in
+                                                         (("home", "h"), ("away", "a")) for c in ("team_id", "team_name", "team_abbrev")])
     required = ["game_id", "date", "status", "home_team_id", "home_team_name", "home_team_abbrev",
                 "away_team_id", "away_team_name", "away_team_abbrev"]
     return g.dropna(subset=required)
 
 
-def _competitor_rows(files: DataFrame) -> DataFrame:
-    """Current events exploded to one row per competitor of the first competition."""
-    cur = current_events(files, "date", "competitions")
-    return cur.select(
-        "game_id", iso_utc(F.col("event.date")).alias("event_time"),
-        F.explode(competitors()).alias("c"),
-    ).select(
-        "game_id", "event_time", F.col("c.homeAway").alias("side"), F.col("c.team.id").alias("team_id"), "c",
-    )
+def _competitor_rows(files: DataFrame, detail: str) -> DataFrame:
+    """One row per competitor in the first competition of a current event, with one kind of ``detail``."""
+    brief = lambda c: F.struct(c["homeAway"].alias("side"), c["team"]["id"].alias("team_id"), c[detail].alias(detail))
+    cur = current_events(files, event_time=iso_utc(F.col("event.date")), sides=F.transform(competitors(), brief))
+    return cur.select("game_id", "event_time", F.inline("sides"))
 
 
 def box_stats(files: DataFrame) -> DataFrame:
     """Lenient long form: one row per statistic of each side, text values kept in ``raw``."""
-    rows = _competitor_rows(files).select("game_id", "side", "team_id",
-                                          F.posexplode("c.statistics").alias("ordinal", "s"))
+    rows = _competitor_rows(files, "statistics").select("game_id", "side", "team_id",
+                                                        F.posexplode("statistics").alias("ordinal", "s"))
     return rows.select(
         "game_id", "side", "team_id", F.col("ordinal").cast("int").alias("ordinal"),
         stat_name(F.col("s.name")).alias("stat"),
@@ -274,15 +275,12 @@ def _all_numeric(stats: Column) -> Column:
 
 def box_stats_strict(files: DataFrame) -> DataFrame:
     """Strict wide form: any non-numeric statistic drops the whole game."""
-    cur = current_events(files, "competitions")
     cs = competitors()
-    home = F.get(F.filter(cs, lambda x: x["homeAway"] == "home"), 0)
-    away = F.get(F.filter(cs, lambda x: x["homeAway"] == "away"), 0)
-    g = cur.where(
-        F.coalesce((F.size(cs) == 2) & (F.size(F.filter(cs, lambda x: x["homeAway"] == "home")) == 1)
-                   & (F.size(F.filter(cs, lambda x: x["homeAway"] == "away")) == 1), F.lit(False))
-    ).select("game_id", home["statistics"].alias("hs"), away["statistics"].alias("as_"))
-    g = g.where(_all_numeric(F.col("hs")) & _all_numeric(F.col("as_")))
+    of = lambda name: F.filter(cs, lambda x: x["homeAway"] == name)
+    valid = (F.size(cs) == 2) & (F.size(of("home")) == 1) & (F.size(of("away")) == 1)
+    stats = lambda name: F.get(F.transform(of(name), lambda c: c["statistics"]), 0)
+    cur = current_events(files, valid=F.coalesce(valid, F.lit(False)), hs=stats("home"), as_=stats("away"))
+    g = cur.where("valid").where(_all_numeric(F.col("hs")) & _all_numeric(F.col("as_")))
     cols = []
     for name in BOX_STATS:
         cols.append(_last_stat(F.col("hs"), name).alias("home_" + name))
@@ -292,8 +290,8 @@ def box_stats_strict(files: DataFrame) -> DataFrame:
 
 def period_scores(files: DataFrame) -> DataFrame:
     """Score of each side in each period; a period without number takes its 1-based place."""
-    rows = _competitor_rows(files).select("game_id", "side", "team_id",
-                                          F.posexplode("c.linescores").alias("position", "l"))
+    rows = _competitor_rows(files, "linescores").select("game_id", "side", "team_id",
+                                                        F.posexplode("linescores").alias("position", "l"))
     return rows.select(
         "game_id", "side", "team_id", F.col("position").cast("int").alias("position"),
         F.coalesce(F.col("l.period"), F.col("position") + 1).cast("int").alias("period"),
@@ -303,9 +301,9 @@ def period_scores(files: DataFrame) -> DataFrame:
 
 def game_leaders(files: DataFrame) -> DataFrame:
     """First listed leader of each non-empty category of each side; a repeated category keeps the first."""
-    rows = _competitor_rows(files)
+    rows = _competitor_rows(files, "leaders")
     # Non-empty categories in list order, then drop a category already seen earlier in the list.
-    nonempty = F.filter(F.col("c.leaders"), lambda l: F.coalesce(F.size(l["leaders"]) > 0, F.lit(False)))
+    nonempty = F.filter(F.col("leaders"), lambda l: F.coalesce(F.size(l["leaders"]) > 0, F.lit(False)))
     rows = rows.select("game_id", "event_time", "side", "team_id", nonempty.alias("cats"))
     rows = rows.select(
         "game_id", "event_time", "side", "team_id",

@@ -1,5 +1,5 @@
 {{details}}, {{directory}},
-dir_ids AS (SELECT DISTINCT team_id FROM dir_teams),
+dir_ids AS (SELECT DISTINCT team.id AS team_id FROM dir_entries WHERE team.id IS NOT NULL),
 cg AS (
   SELECT * FROM det
   WHERE home_score > 0 AND away_score > 0

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from courtside.functions.calendar import calendar_columns, season_label, season_progress_fixed, \
     season_progress_monthly, season_start_year
+from courtside.operators import cards as tc
 from courtside.operators import form
 from courtside.operators import games as g
 from courtside.operators import matchups as mu
+from courtside.operators import news
 from courtside.operators import team_stats as ts
-from courtside.functions.parse import iso_utc
+from courtside.functions.parse import file_date, iso_utc
 from courtside.plans import news as news_jobs
 from courtside.plans import teams as team_jobs
 from courtside.plans.form import with_season_context
 from courtside.models import prep
-from courtside.session import work_folder
+from courtside.session import materialize, work_folder
 from courtside.sources.sinks import write_table
 from courtside.sources.tables import read_scoreboards, read_table
 
@@ -212,7 +214,7 @@ def cards(spark: SparkSession, folder: str, as_of: str = news_jobs.DEFAULT_AS_OF
     streaks, top scorer, news sentiment and injury burden at ``as_of``. Games after that day do not count. One row per directory
     team."""
     directory = team_jobs.directory(spark, folder)
-    agg = team_jobs.aggregates(spark, folder, as_of)
+    agg = team_jobs.aggregates(spark, folder, as_of, box=True)
     rates = ts.team_rates(ts.team_totals(agg, directory))
     streaks = form.season_summaries(form.team_games(g.until(results(spark, folder), as_of)))
     prof = team_jobs.team_profiles(spark, folder)
@@ -239,47 +241,98 @@ def cards(spark: SparkSession, folder: str, as_of: str = news_jobs.DEFAULT_AS_OF
     )
 
 
+def sided_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Two rows per scored game between two listed teams, with box scores and both kinds of wins."""
+    r = g.game_results_full(read_scoreboards(spark, folder, "statistics"), box=True)
+    ids = team_jobs.listed_ids(spark, folder)
+    r = r.where("event_time is not null and home_score > 0 and away_score > 0 and home_team_id <> away_team_id")
+    for side in ("home", "away"):
+        r = r.join(ids.withColumnRenamed("team_id", f"{side}_team_id"), f"{side}_team_id", "left_semi")
+    rows = r.withColumn("home_win", F.col("home_win").cast("int"))
+    rows = form.team_games(rows, carry=("conference_game", "home_box", "away_box"))
+    box = F.when(F.col("is_home"), F.col("home_box")).otherwise(F.col("away_box"))
+    return rows.withColumn("box", box).select(
+        "game_id", "team_id", "event_time", "is_home", "score", "allowed", "conference_game",
+        (F.col("score") > F.col("allowed")).cast("int").alias("win"), F.col("win").alias("streak_win"), "box.*")
+
+
+def cards_before(spark: SparkSession, folder: str, games: DataFrame, asks: DataFrame) -> DataFrame:
+    """Each of ``asks`` (``team_id``, ``event_time``, ``game_id`` and others) with the team's card as it stood then.
+
+    ``games`` are the rows of ``sided_games``. News counts once both its file and its publication are a day old.
+    """
+    a = news_jobs.articles(spark, folder).withColumns({"published": F.col("published_date"), "known": F.greatest("file_date", "published_date")})
+    a = a.where("file_date is not null and published is not null")
+    sets = news_jobs.league_sets(spark, folder)
+    scored = news.lexicon_scores(news.article_team_ids(a, sets), news_jobs.lexicon(spark, folder),
+                                 carry=("published", "known", "article_team_ids"))
+    by_team = scored.select("published", "known", "polarity", F.explode("article_team_ids").alias("team_id"))
+    reports = news.injury_reports(news.injury_signals(a), sets).select(
+        "team_id", "severity", F.col("report_date").alias("published"),
+        F.greatest("report_date", file_date(F.col("snapshot_file"), "news_")).alias("known"))
+    cards = tc.latest_before(tc.card_states(games), asks).withColumn("day", F.to_date("event_time"))
+    found = cards.join(tc.news_before(by_team, cards.where("team_id is not null and day is not null")), ["team_id", "day"], "left")
+    found = found.join(tc.injuries_before(reports), ["team_id", "day"], "left").drop("day")
+    return found.fillna(0, ["news_volume", "news_sentiment", "recent_news_sentiment", "injury_impact"])
+
+
+PREGAME_CARD = ["win_percentage", "home_win_percentage", "away_win_percentage", "avg_points_for", "avg_points_against",
+                "point_differential", "avg_rebounds", "avg_assists", "avg_fg_percentage", "avg_three_point_percentage",
+                "avg_ft_percentage", "consistency", "conference_win_pct", "last_5_wins", "current_streak",
+                "longest_streak", "news_volume", "news_sentiment", "recent_news_sentiment", "injury_impact"]
+
+
+def pregame_team_cards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Both teams' cards as they stood before every game between listed teams, written below ``out`` and read back.
+
+    Models can learn from all games with them, as no card holds the result of its game or anything later.
+    """
+    games = materialize(sided_games(spark, folder))
+    cards = cards_before(spark, folder, games, games.select("team_id", "event_time", "game_id", "is_home"))
+    path = out or work_folder(spark, "pregame-cards")
+    return spark.read.parquet(write_table(cards.select("game_id", "team_id", "is_home", "games_played", *PREGAME_CARD), path))
+
+
 def team_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One card per team joining profile, rates, box averages, streaks, top scorer, news and injuries."""
     return cards(spark, folder)
 
 
 # Card measures carried onto a matchup for each side.
-CARD_FEATURES = ["win_percentage", "home_win_percentage", "away_win_percentage", "avg_points_for",
-                 "avg_points_against", "point_differential", "home_court_advantage", "games_played",
-                 "avg_rebounds", "avg_assists", "avg_fg_percentage", "avg_three_point_percentage",
-                 "avg_ft_percentage", "consistency", "conference_win_pct", "current_streak", "longest_streak",
-                 "last_5_wins", "news_sentiment", "news_volume", "injury_impact"]
-
-
-def matchup_frame(matchups: DataFrame, team_cards_df: DataFrame, results_df: DataFrame | None = None) -> DataFrame:
-    """Both cards, differentials, calendar and home advantage for matchups (game_id, team ids, date);
-    labels and scores from ``results_df`` where the game is completed."""
-    keep = ["team_id", "conference", "division", *CARD_FEATURES]
-    m = mu.join_sides(matchups.select("game_id", "home_team_id", "away_team_id", "date"),
-                      team_cards_df.select(*keep))
-    m = mu.differentials(m)
-    ts_col = iso_utc(F.col("date"))
-    cal = calendar_columns(ts_col)
-    m = m.select(
+CARD_FEATURES = ["games_played", "home_court_advantage", *[c for c in PREGAME_CARD if c != "recent_news_sentiment"]]
+
+
+def matchup_frame(spark: SparkSession, folder: str, matchups: DataFrame) -> DataFrame:
+    """Features of matchups (``game_id``, team ids, ``event_time``): both cards as they stood before, differentials,
+    conferences, calendar and home advantage."""
+    side = lambda s: F.struct(F.lit(s == "home").alias("is_home"), F.col(f"{s}_team_id").alias("team_id"))
+    asks = matchups.select("game_id", "event_time", F.inline(F.array(side("home"), side("away"))))
+    cards = cards_before(spark, folder, materialize(sided_games(spark, folder)), asks)
+    m = matchups.join(mu.attach_sides(cards, CARD_FEATURES), "game_id")
+    m = mu.join_sides(m, team_jobs.team_profiles(spark, folder).select("team_id", "conference", "division"))
+    cal = calendar_columns(F.col("event_time"))
+    return mu.differentials(m).select(
         "*", F.lit(1).alias("home_advantage"),
         mu.same(F.col("home_conference"), F.col("away_conference")).alias("same_conference"),
         mu.same(F.col("home_division"), F.col("away_division")).alias("same_division"),
         cal["month"].alias("month"), cal["day_of_week"].alias("day_of_week"), cal["is_weekend"].alias("is_weekend"),
-        season_progress_monthly(ts_col).alias("season_progress"),
+        season_progress_monthly(F.col("event_time")).alias("season_progress"),
         # Rest is not known for a requested matchup, so the matchup features carry fixed values: one day
         # of rest on each side and no back-to-back.
         F.lit(1).alias("days_rest_home"), F.lit(1).alias("days_rest_away"), F.lit(False).alias("is_back_to_back"),
     )
-    if results_df is not None:
-        lab = results_df.select("game_id", F.col("home_win").alias("home_wins"), "home_score", "away_score")
-        m = m.join(lab, "game_id", "left")
-    return m
+
+
+def requested_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested matchups by game id, with their date as a time."""
+    r = requests(spark, folder).select("game_id", "home_team_id", "away_team_id", iso_utc(F.col("date")).alias("event_time"))
+    return r.dropDuplicates(["game_id"])
 
 
 def matchup_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Matchup features for every requested matchup, with labels where the game is completed."""
-    return matchup_frame(requests(spark, folder), cards(spark, folder), results(spark, folder))
+    played = results(spark, folder).select("game_id", F.col("home_win").alias("home_wins"), "home_score", "away_score")
+    return matchup_frame(spark, folder, requested_games(spark, folder)).join(played, "game_id", "left")
 
 
 SQL_PARAMS = {"matchup_profiles": {"as_of": news_jobs.DEFAULT_AS_OF}}

@@ -11,7 +11,6 @@ from courtside.models import training as tr
 from courtside.operators import form
 from courtside.operators import games as g
 from courtside.plans import matchups as mjobs
-from courtside.plans.news import DEFAULT_AS_OF
 from courtside.session import materialize, work_folder
 from courtside.operators.summaries import one_row
 from courtside.sources.tables import read_scoreboards
@@ -310,21 +309,15 @@ def train_baseline(spark: SparkSession, folder: str, trees: int = 100) -> DataFr
     })
 
 
-def enhanced_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, list[str]]:
-    """Matchup-card features over games completed after the day of the cards, with an 80/20 split.
-
-    Cards sum up all games up to ``as_of``; a model that learned from those games would see their own results.
-    """
-    r = results(spark, folder).where(F.to_date("event_time") > F.lit(as_of).cast("date"))
-    m = r.select("game_id", "home_team_id", "away_team_id",
-                 F.date_format("event_time", "yyyy-MM-dd'T'HH:mm'Z'").alias("date"))
-    x = mjobs.matchup_frame(m, mjobs.cards(spark, folder, as_of), r).where(F.col("home_wins").isNotNull())
-    x = x.withColumn("label", F.col("home_wins").cast("double"))
-    drop = {"game_id", "date", "label", "home_wins", "home_score", "away_score", "home_team_id", "away_team_id"}
-    numeric = [c for c in prep.numeric_columns(x) if c not in drop]
+def enhanced_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Matchup features of all finished games, from cards that end before each game, with an 80/20 split."""
+    r = results(spark, folder).where((F.col("status") == "Final") & F.col("event_time").isNotNull())
+    x = mjobs.matchup_frame(spark, folder, r.select("game_id", "home_team_id", "away_team_id", "event_time",
+                                                    F.col("home_win").cast("double").alias("label")))
+    known = {"game_id", "label", "event_time", "home_team_id", "away_team_id"}
+    numeric = [c for c in prep.numeric_columns(x) if c not in known]
     x = prep.impute_by_type(x.select("game_id", "label", *numeric), exclude=("game_id",))
-    x = splits.stratified_split(x, "label", "game_id", 0.2, 42)
-    return materialize(x), numeric
+    return materialize(splits.stratified_split(x, "label", "game_id", 0.2, 42)), numeric
 
 
 def train_enhanced(spark: SparkSession, folder: str, trees: int = 200, rounds: int = 100) -> DataFrame:
@@ -343,7 +336,7 @@ def predict_games(spark: SparkSession, folder: str) -> DataFrame:
     model = tr.fit_model(x.where(F.col("split") == "train"), features, "logistic", tr.PLAIN_SETTINGS["logistic"])
     model = tr.load_model(tr.save_model(model, work_folder(spark, "matchup-model")))
     req = mjobs.requests(spark, folder)
-    m = mjobs.matchup_frame(req, mjobs.cards(spark, folder))
+    m = mjobs.matchup_frame(spark, folder, mjobs.requested_games(spark, folder))
     m = prep.impute_by_type(m.select("game_id", *features), exclude=("game_id",))
     s = tr.score(model, m, "p").select("game_id", "p")
     out = req.join(s, "game_id", "left")

@@ -63,33 +63,40 @@ def features(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     )
 
 
-def counted_games(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    details = g.game_details(read_scoreboards(spark, folder, "statistics"), keep_sides=True)
-    return ts.counted_team_games(g.until(details, as_of), directory(spark, folder))
+def listed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team id in the directories, also those whose entry lacks an abbreviation."""
+    entries = tm.directory_entries(read_table(spark, folder, "team_directory"))
+    return entries.select(F.col("team.id").alias("team_id")).where("team_id is not null").distinct()
 
 
-def aggregates(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    return ts.team_aggregates(counted_games(spark, folder, as_of))
+def counted_games(spark: SparkSession, folder: str, as_of: str | None = None, box: bool = False) -> DataFrame:
+    """Two rows per game between listed teams; only with ``box`` are the statistics read."""
+    files = read_scoreboards(spark, folder, *(["statistics"] if box else []))
+    details = g.game_details(files, box=box, moments=True)
+    return ts.counted_team_games(g.until(details, as_of), listed_ids(spark, folder))
+
+
+def aggregates(spark: SparkSession, folder: str, as_of: str | None = None, box: bool = False) -> DataFrame:
+    return ts.team_aggregates(counted_games(spark, folder, as_of, box))
 
 
 def totals(spark: SparkSession, folder: str) -> DataFrame:
-    return ts.team_totals(aggregates(spark, folder), directory(spark, folder))
+    return ts.team_totals(aggregates(spark, folder), listed_ids(spark, folder))
 
 
 def team_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-history counts, wins and points of every directory team."""
+    """Whole-history counts, wins and points of every listed team."""
     return totals(spark, folder)
 
 
 def team_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Win shares, scoring averages and home-court value of every directory team."""
+    """Win shares, scoring averages and home-court value of every listed team."""
     return ts.team_rates(totals(spark, folder))
 
 
 def team_box_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rebounds, assists and shooting shares over games with box statistics."""
-    t = directory(spark, folder).select("team_id").distinct()
-    return t.join(aggregates(spark, folder), "team_id", "left").select(
+    return listed_ids(spark, folder).join(aggregates(spark, folder, box=True), "team_id", "left").select(
         "team_id", "avg_rebounds", "avg_assists", "avg_fg_percentage", "avg_three_point_percentage",
         "avg_ft_percentage")
 

@@ -99,12 +99,11 @@ def test_the_vote_is_chosen_only_if_it_beats_the_best_model(spark, table):
     assert len(modeling._choose(d, [_result(good, share - 0.1, "a"), _result(good, share - 0.2, "b")])[1]) == 2
 
 
-def test_games_that_cards_hold_are_not_learned_from(spark, data_root):
+def test_all_finished_games_are_learned_from(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    table, features = modeling.enhanced_table(spark, folder, as_of="2024-03-01")
-    days = modeling.results(spark, folder).select("game_id", F.to_date("event_time").alias("day"))
-    first = table.join(days, "game_id").agg(F.min("day").cast("string")).first()[0]
-    assert first > "2024-03-01" and "home_wins" not in features
+    table, features = modeling.enhanced_table(spark, folder)
+    played = modeling.results(spark, folder).where("status = 'Final' and event_time is not null").count()
+    assert table.count() == played and not {"label", "home_score", "away_score", "home_wins"} & set(features)
 
 
 def test_feature_importance_lists_known_features(spark, table):
