@@ -71,3 +71,14 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df):
+    """Cut the lineage of ``df`` by writing it as a table in the shared checkpoint folder and reading it back.
+
+    Unlike a checkpoint, a table has its true size, where estimates over repeated joins would multiply without end, and
+    only the columns in use are read. The order of rows is lost.
+    """
+    path = work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
