@@ -2,7 +2,7 @@
 
 Candidates come from agreeing parts. Two sets that are similar enough differ in a bounded number of shingles, so
 if the shingles are dealt into a few more parts than that, some part is the same in both. Sets with a common part
-are searched around a centre, the smallest of them: a T-occurrence search asks which sets of an inverted index hold
+are searched around a centre: a T-occurrence search asks which sets of an inverted index hold
 enough of the centre's shingles. It merges the short lists with a heap and probes only what is left in the long ones
 (DivideSkip). Sets that found no way to their centre then ask for all others that share it, so no link is missed.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import groupby
 from math import log2
 
 import numpy as np
@@ -22,14 +21,14 @@ from pyspark.sql import types as T
 
 from courtside.llm import arrays
 from courtside.llm.components import components
-from courtside.session import materialize
+from courtside.session import written
 
 #: Parts beyond those that must agree: as many may be empty in a set without being shown.
 SPARE = 2
 #: Shingles of one inverted index, on average.
 INDEX = 1 << 20
 #: Rows of the smaller side of a join up to which it goes to all executors; beyond, both sides are shuffled.
-SHARED_ROWS = 1 << 20
+SHARED_ROWS = 1 << 18
 #: How much a step in the heap costs against a probe of a long list, as DivideSkip weighs them.
 MU = 0.01
 
@@ -97,35 +96,52 @@ def parts(shingles: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.ndar
 
 
 class Index:
-    """Inverted lists of many sets: for each shingle the sets that hold it, in order."""
+    """Inverted lists of many sets: for each shingle the sets that hold it, in order.
+
+    Sets that neighbour each other by their smallest shingle are likely to be alike, so that a list has few runs.
+    """
 
     def __init__(self, shingles: np.ndarray, rows: np.ndarray):
         self.sizes = np.diff(rows)
         owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
         order = np.argsort(shingles, kind="stable")
-        self.owners = owners[order]
-        self.shingles, starts = np.unique(shingles[order], return_index=True)
-        self.ends = np.r_[starts, len(owners)]
+        owners = owners[order]
+        self.shingles, starts, which = np.unique(shingles[order], return_index=True, return_inverse=True)
         # One ascending number for each shingle and set, so that many lists are probed at once.
-        self.places = np.repeat(np.arange(len(starts)), np.diff(self.ends)) * len(self.sizes) + self.owners
-
-    def similar(self, query: np.ndarray, percent: int) -> np.ndarray:
-        """The sets whose Jaccard similarity with ``query`` (distinct shingles) is at least ``percent``."""
+        self.places = which * len(self.sizes) + owners
+        first = np.r_[True, (which[1:] != which[:-1]) | (owners[1:] != owners[:-1] + 1)][:len(owners)]
+        last = np.r_[first[1:], True][:len(owners)]
+        self.edges = np.stack([2 * owners[first] + 1, 2 * owners[last] + 2], 1).ravel()
+        self.runs = 2 * np.r_[np.cumsum(first)[starts] - 1, first.sum()]
+
+    def _merge(self, lists: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sets in at least ``least`` of ``lists``, and in how many; a heap merges where runs begin and end."""
+        found, held, last = [], 0, 0
+        for edge in heapq.merge(*(self.edges[self.runs[i]:self.runs[i + 1]].tolist() for i in lists)):
+            if held >= least and edge >> 1 > last:
+                found.append((last, edge >> 1, held))
+            last, held = edge >> 1, held + (1 if edge & 1 else -1)
+        owners = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b, _ in found)])
+        return owners, np.repeat([n for *_, n in found], [b - a for a, b, _ in found]).astype(np.int64)
+
+    def similar(self, query: np.ndarray, percent: int, known: np.ndarray | None = None) -> np.ndarray:
+        """The sets whose Jaccard similarity with ``query`` (distinct shingles) is at least ``percent``, but those that
+        are marked in ``known``."""
         none = np.zeros(0, np.int64)
         least = max(1, -(-percent * len(query) // 100))
         at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
         lists = at[self.shingles[at] == query] if len(self.shingles) else none
         if len(lists) < least:
             return none
-        lengths = self.ends[lists + 1] - self.ends[lists]
+        lengths = self.runs[lists + 1] - self.runs[lists]
         lists = lists[np.argsort(lengths, kind="stable")]
         long = min(least - 1, int(least / (MU * log2(lengths.max()) + 1)))
         short, long = lists[:len(lists) - long], lists[len(lists) - long:]
-        merged = heapq.merge(*(self.owners[self.ends[i]:self.ends[i + 1]].tolist() for i in short))
-        counted = [(owner, n) for owner, group in groupby(merged) if (n := sum(1 for _ in group)) >= least - len(long)]
-        if not counted:
-            return none
-        owners, overlap = np.array(counted).T
+        owners, overlap = self._merge(short, least - len(long))
+        fits = (100 * np.minimum(self.sizes[owners], len(query)) >= percent * np.maximum(self.sizes[owners], len(query)))
+        if known is not None:
+            fits &= ~known[owners]
+        owners, overlap = owners[fits], overlap[fits]
         for first in range(0, len(long), 1024):
             for some in range(0, len(owners), 1024):
                 wanted = long[first:first + 1024, None] * len(self.sizes) + owners[some:some + 1024]
@@ -146,18 +162,19 @@ def _search(sets: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
         return column.flatten().to_numpy().view(np.uint64), offsets - offsets[:1]
 
     def run(held: pa.Table, queries: pa.Table) -> pa.Table:
-        nodes, pairs = held["node"].to_numpy(), []
+        pairs = []
         if held.num_rows and queries.num_rows:
-            index, group = Index(*flat(held["shingles"])), np.arange(len(nodes))
+            held = held.take(np.argsort([x[0].as_py() for x in held["shingles"]]))
+            nodes, index = held["node"].to_numpy(), Index(*flat(held["shingles"]))
+            place, group = {node: i for i, node in enumerate(nodes.tolist())}, np.arange(len(nodes))
             shingles, rows = flat(queries["shingles"])
-            for i, node in enumerate(queries["node"].to_numpy()):
-                near = index.similar(shingles[rows[i]:rows[i + 1]], percent)
+            for i, node in enumerate(queries["node"].to_pylist()):
+                own = group[place[node]] if node in place else -1
+                near = index.similar(shingles[rows[i]:rows[i + 1]], percent, group == own)
                 groups, first = np.unique(group[near], return_index=True)
-                own = group[near[nodes[near] == node]]
-                linked = nodes[near[first[~np.isin(groups, own)]]]
-                pairs.append(np.stack([np.full(len(linked), node), linked]))
-                if len(groups) > 1:
-                    group[np.isin(group, groups)] = groups[0]
+                pairs.append(np.stack([np.full(len(first), node), nodes[near[first]]]))
+                if len(groups):
+                    group[np.isin(group, groups)] = own if own >= 0 else groups[0]
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], 1)
         return pa.table({"a": a, "b": b})
 
@@ -167,20 +184,40 @@ def _search(sets: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
             .applyInArrow(run, "a long, b long"))
 
 
+def _around_centres(marked: DataFrame) -> DataFrame:
+    """Pairs ``node``, ``centre`` such that any two similar sets have a centre in common, or one is the other's, and
+    whether it ``is_best``: of the set's centres the one with the fewest parts of its own.
+
+    The centre of the sets that share a part is chosen in the same way: of edited copies of a text,
+    that is the text itself or the least edited copy, which most others are similar to.
+    """
+    shown = marked.where("node is not null").select("node", F.size("parts").alias("total"), F.explode("parts").alias("part"))
+    repeated = _shared(shown.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                       .where("first < last").select("part"))
+    shared = written(shown.join(repeated, "part").distinct())
+    alone = written(shared.groupBy("node").agg((F.first("total") - F.count("*")).alias("alone")))
+    ranked = shared.join(alone, "node")
+    centres = written(ranked.groupBy("part").agg(F.min(F.struct("alone", "node")).alias("centre")))
+    near = shared.join(centres, "part").where("node <> centre.node").select("node", "centre").distinct()
+    best = written(near.groupBy("node").agg(F.min("centre").alias("best")))
+    return near.join(best, "node").select("node", F.col("centre.node").alias("centre"), (F.col("centre") == F.col("best")).alias("is_best"))
+
+
 def _slices(near: DataFrame, sizes: DataFrame) -> DataFrame:
     """The ``slice`` of the index for each ``node`` of ``near``: sets around a centre stay together if they fit in one."""
-    homes = (near.union(near.select("centre", "centre")).groupBy("node").agg(F.min("centre").alias("home"))
+    pairs = near.select("node", "centre")
+    homes = (pairs.union(near.select("centre", "centre")).groupBy("node").agg(F.min("centre").alias("home"))
              .join(sizes, "node"))
-    homes = materialize(homes)
+    homes = written(homes)
     count = 1 + (homes.agg(F.sum("size")).first()[0] or 0) // INDEX
-    spread = materialize(homes.groupBy("home").agg((F.sum("size") / INDEX).cast("long").alias("more")))
+    spread = written(homes.groupBy("home").agg((F.sum("size") / INDEX).cast("long").alias("more")))
     place = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("more") + 1))
     return homes.join(spread, "home").select("node", F.pmod(place, F.lit(count)).alias("slice"))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
     """Written ``rows`` of at most three numbers each, to be sent to all executors if they are few enough."""
-    rows = materialize(rows)
+    rows = written(rows)
     return F.broadcast(rows) if rows.count() <= SHARED_ROWS else rows
 
 
@@ -231,27 +268,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     hashes.
     """
     docs = docs.select(docs[f"`{doc_id}`"].alias("id"), docs[f"`{text}`"].alias("text"))
-    marked = materialize(_marked(docs, width, percent))
-    shown = marked.where("node is not null").select("node", F.explode("parts").alias("part"))
-    centres = _shared(shown.groupBy("part").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-                      .where("centre < last").select("part", "centre"))
-    near = materialize(shown.join(centres, "part").where("node <> centre").select("node", "centre").distinct())
-
+    marked = written(_marked(docs, width, percent))
+    near = written(_around_centres(marked))
     of_sets = marked.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("size").alias("size"))
-    slices = materialize(_slices(near, of_sets.select("node", "size")))
-    sets = materialize(_sets(docs, _shared(of_sets.select("node", "row").join(slices, "node")), width))
-    asked = materialize(near.join(slices, "node").select("centre", "slice").distinct())
-    links = materialize(_search(sets, asked.withColumnRenamed("centre", "node"), percent))
+    slices = written(_slices(near, of_sets.select("node", "size")))
+    sets = written(_sets(docs, _shared(of_sets.select("node", "row").join(slices, "node")), width))
+    asked = near.where("is_best").join(slices, "node").select(F.col("centre").alias("node"), "slice").distinct()
+    links = written(_search(sets, asked, percent))
 
-    # Where the sets around a centre are not all connected, those apart from it look for links with the others.
+    # Sets that are not connected with one of their centres look for links with it, unless it was their best one and so
+    # has asked for them, and with all others around it.
     roots = components(links)
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    around = materialize(near.join(root("node"), "node", "left").join(root("centre"), "centre", "left").select(
-        "node", "centre", F.coalesce("node_root", "node").alias("own"), F.coalesce("centre_root", "centre").alias("other")))
-    parted = around.groupBy("centre").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first < last")
-    others = (around.where("own <> other").join(parted, "centre").select("node", "centre")
-              .join(asked, "centre").select("node", "slice").distinct())
-    roots = components(links.union(_search(sets, others, percent)))
+    around = written(near.join(root("node"), "node", "left").join(root("centre"), "centre", "left").select(
+        "node", "centre", "is_best", F.coalesce("node_root", "node").alias("own"), F.coalesce("centre_root", "centre").alias("other")))
+    parted = around.groupBy("centre").agg((F.min("own") < F.max("own")).alias("parted"))
+    apart = around.where("own <> other").join(parted, "centre").where("parted or not is_best").select("node", "centre")
+    places = near.select("node", "centre").union(near.select("centre", "centre")).join(slices, "node").select("centre", "slice").distinct()
+    roots = components(links.union(_search(sets, apart.join(places, "centre").select("node", "slice").distinct(), percent)))
 
     distinct = marked.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
     grouped = distinct.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
