@@ -27,7 +27,7 @@ from courtside.session import written
 SPARE = 2
 #: Shingles of one inverted index, on average.
 INDEX = 1 << 20
-#: Rows of the smaller side of a join up to which it goes to all executors; beyond, both sides are shuffled.
+#: Texts to fetch up to which their list goes to all executors; a longer one is joined by shuffling all texts.
 SHARED_ROWS = 1 << 18
 #: How much a step in the heap costs against a probe of a long list, as DivideSkip weighs them.
 MU = 0.01
@@ -192,7 +192,7 @@ def _around_centres(marked: DataFrame) -> DataFrame:
     that is the text itself or the least edited copy, which most others are similar to.
     """
     shown = marked.where("node is not null").select("node", F.size("parts").alias("total"), F.explode("parts").alias("part"))
-    repeated = _shared(shown.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    repeated = written(shown.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                        .where("first < last").select("part"))
     shared = written(shown.join(repeated, "part").distinct())
     alone = written(shared.groupBy("node").agg((F.first("total") - F.count("*")).alias("alone")))
@@ -216,7 +216,7 @@ def _slices(near: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Written ``rows`` of at most three numbers each, to be sent to all executors if they are few enough."""
+    """Written ``rows`` of a few numbers each, to be sent to all executors if they are few enough."""
     rows = written(rows)
     return F.broadcast(rows) if rows.count() <= SHARED_ROWS else rows
 
