@@ -19,6 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +95,21 @@ def score(model: Model, df: DataFrame, name: str = "p") -> DataFrame:
                     *[c for c in out.columns if c.endswith("__z")])
 
 
+def forecast(past: DataFrame, games: DataFrame, features: list[str], target: str, name: str, penalty: float = 0.1) -> DataFrame:
+    """Add to ``games`` the value ``name`` that a linear model of ``past`` expects of ``target``.
+
+    A target named ``label`` is a yes or no, whose probability a logistic model gives. ``penalty`` draws both towards
+    the mean of the past.
+    """
+    stages = [scaler_stage(past, features), VectorAssembler(inputCols=[c + "__z" for c in features], outputCol="features")]
+    if target == LABEL:
+        fitted = LogisticRegression(labelCol=target, regParam=penalty, standardization=False)
+        return score(Pipeline(stages=[*stages, fitted]).fit(past), games, name)
+    fitted = LinearRegression(labelCol=target, predictionCol=name, regParam=penalty, standardization=False)
+    out = Pipeline(stages=[*stages, fitted]).fit(past).transform(games)
+    return out.drop("features", *[c for c in out.columns if c.endswith("__z")])
+
+
 def vote(models: list[Model], df: DataFrame, name: str = "p") -> DataFrame:
     """Add the mean home-win probability of one or more fitted models, each with the same weight."""
     out = df

@@ -15,13 +15,13 @@ from courtside.functions.parse import DIGITS_PATTERN, iso_utc
 FETCH_ORDER = ("fetched_at", "file_name", "position")
 
 
-def explode_events(files: DataFrame) -> DataFrame:
-    """One row per element of ``events``: fetch columns, ``position`` (0-based) and the ``event`` struct.
+def explode_events(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of ``events``: fetch columns (and those named in ``carry``), ``position`` (0-based) and the ``event`` struct.
 
     NULL and empty lists give no rows. This is a narrow transformation: no shuffle.
     """
     return files.select(
-        "file_name", "league_slug", "request_date", "fetched_at",
+        *carry, "file_name", "league_slug", "request_date", "fetched_at",
         F.posexplode("events").alias("position", "event"),
     )
 

@@ -42,15 +42,22 @@ def pregame_features(tg: DataFrame, partition: tuple[str, ...] = TEAM_KEYS) -> D
 
     Pass ``partition=("team_id", "season")`` (with a season column) to reset the measures each season.
     """
-    w = team_order(partition)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    last10 = w.rowsBetween(-10, -1)
-    last5 = w.rowsBetween(-5, -1)
+    rest = F.timestamp_diff("DAY", F.lag("event_time").over(team_order(partition)), F.col("event_time"))
+    return tg.select("*", *_measures(team_order(partition), -1), F.coalesce(rest, F.lit(0)).cast("bigint").alias("days_rest"))
+
+
+def states(tg: DataFrame) -> DataFrame:
+    """The same measures as each team has them after a game, in ``state``, with the time of that game."""
+    return tg.select("team_id", "event_time", "game_id",
+                     F.struct(*_measures(team_order(), 0), F.col("event_time").alias("last_game")).alias("state"))
+
+
+def _measures(w, end: int) -> list:
+    """Measures over the games up to the current one (``end`` 0) or the one before it (-1)."""
+    prior, last10, last5 = (w.rowsBetween(first, end) for first in (Window.unboundedPreceding, end - 9, end - 4))
     home_win = F.when(F.col("is_home"), F.col("win"))
     away_win = F.when(~F.col("is_home"), F.col("win"))
-    prev_time = F.lag("event_time").over(w)
-    return tg.select(
-        "*",
+    return [
         F.count(F.lit(1)).over(prior).alias("games_played"),
         F.coalesce(F.sum("win").over(prior), F.lit(0)).cast("bigint").alias("wins_before"),
         F.coalesce(F.avg("win").over(prior), F.lit(0.0)).alias("win_pct"),
@@ -64,8 +71,7 @@ def pregame_features(tg: DataFrame, partition: tuple[str, ...] = TEAM_KEYS) -> D
         F.coalesce(F.sum("win").over(last5), F.lit(0)).cast("bigint").alias("recent_5_wins"),
         F.count(F.lit(1)).over(last5).alias("recent_5_games"),
         F.coalesce(F.avg("score").over(last5), F.lit(0.0)).alias("recent_5_avg_score"),
-        F.coalesce(F.timestamp_diff("DAY", prev_time, F.col("event_time")), F.lit(0)).cast("bigint").alias("days_rest"),
-    )
+    ]
 
 
 def season_summaries(tg: DataFrame) -> DataFrame:

@@ -104,16 +104,16 @@ def until(games: DataFrame, day: str | None) -> DataFrame:
     return games if day is None else games.where(F.to_date("event_time") <= F.lit(day).cast("date"))
 
 
-def event_fields(files: DataFrame) -> DataFrame:
-    """Status, date, team ids and integer scores of every event of every fetch.
+def event_fields(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Name, status, date, team ids and integer scores of every event of every fetch.
 
     Malformed events are kept; without exactly two sides, one of them home, their ids and scores are NULL.
     """
     cs = competitors()
     side = lambda who: F.when(_two_sided(cs), who(cs))
-    return explode_events(files).select(
-        "file_name", "fetched_at", F.col("position").cast("int").alias("position"), F.col("event.id").alias("game_id"),
-        F.col("event.status.type.description").alias("status"), F.col("event.date").alias("date"),
+    return explode_events(files, carry).select(
+        *carry, "file_name", "fetched_at", F.col("position").cast("int").alias("position"), F.col("event.id").alias("game_id"),
+        F.col("event.name").alias("name"), F.col("event.status.type.description").alias("status"), F.col("event.date").alias("date"),
         side(_home)["team"]["id"].alias("home_team_id"), side(_away)["team"]["id"].alias("away_team_id"),
         int_text(side(_home)["score"]).alias("home_score"), int_text(side(_away)["score"]).alias("away_score"))
 
@@ -246,8 +246,9 @@ def scheduled_games(files: DataFrame, day) -> DataFrame:
 def _competitor_rows(files: DataFrame, detail: str) -> DataFrame:
     """One row per competitor in the first competition of a current event, with one kind of ``detail``."""
     brief = lambda c: F.struct(c["homeAway"].alias("side"), c["team"]["id"].alias("team_id"), c[detail].alias(detail))
-    cur = current_events(files, event_time=iso_utc(F.col("event.date")), sides=F.transform(competitors(), brief))
-    return cur.select("game_id", "event_time", F.inline("sides"))
+    cur = current_events(files, event_time=iso_utc(F.col("event.date")), league=F.col("league_slug"),
+                         sides=F.transform(competitors(), brief))
+    return cur.select("game_id", "event_time", "league", F.inline("sides"))
 
 
 def box_stats(files: DataFrame) -> DataFrame:
@@ -304,16 +305,16 @@ def game_leaders(files: DataFrame) -> DataFrame:
     rows = _competitor_rows(files, "leaders")
     # Non-empty categories in list order, then drop a category already seen earlier in the list.
     nonempty = F.filter(F.col("leaders"), lambda l: F.coalesce(F.size(l["leaders"]) > 0, F.lit(False)))
-    rows = rows.select("game_id", "event_time", "side", "team_id", nonempty.alias("cats"))
+    rows = rows.select("game_id", "event_time", "league", "side", "team_id", nonempty.alias("cats"))
     rows = rows.select(
-        "game_id", "event_time", "side", "team_id",
+        "game_id", "event_time", "league", "side", "team_id",
         F.transform("cats", lambda l: F.lower(l["name"])).alias("names"),
         F.posexplode("cats").alias("i", "cat"),
     ).where(F.coalesce(F.array_position("names", F.lower(F.col("cat.name"))) == F.col("i") + 1,
                        F.col("cat.name").isNull()))
     first = F.get(F.col("cat.leaders"), 0)
     return rows.select(
-        "game_id", "event_time", "side", "team_id", F.lower(F.col("cat.name")).alias("category"),
+        "game_id", "event_time", "league", "side", "team_id", F.lower(F.col("cat.name")).alias("category"),
         first["value"].alias("value"), first["athlete"]["displayName"].alias("player"),
         first["athlete"]["position"]["abbreviation"].alias("position"),
     )

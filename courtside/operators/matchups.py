@@ -37,15 +37,16 @@ def sentiment_candidates(daily: DataFrame, lookback: int = 7, min_lag_days: int
 
 
 def sentiment_asof(games: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add ``{side}_sentiment`` and ``{side}_news_volume`` to games (league_slug, event_time and team
-    abbreviations); 0 and 0 without any daily row in range.
+    """Add ``{side}_sentiment`` and ``{side}_news_volume`` to games (event_time, team abbreviations, and league_slug or
+    a league for each side); 0 and 0 without any daily row in range.
 
     Both sides are looked up by one join: each game gives two narrow (game, side, league, team, day)
     rows, these join the candidates once, fold back to one row per game, and that row joins the games on
     game id (games coming from a per-game aggregation are already partitioned that way)."""
     day = F.to_date("event_time")
+    league = lambda side: F.col(f"{side}_league" if f"{side}_league" in games.columns else "league_slug")
     keys = games.select("game_id", F.inline(F.array(*[
-        F.struct(F.lit(side == "home").alias("_home"), F.col("league_slug").alias("_l"),
+        F.struct(F.lit(side == "home").alias("_home"), league(side).alias("_l"),
                  F.col(f"{side}_team_abbrev").alias("_t"), day.alias("_d")) for side in ("home", "away")])))
     c = candidates.select(F.col("league").alias("_l"), F.col("team_abbr").alias("_t"), F.col("lookup_date").alias("_d"),
                           "sentiment", "news_volume")

@@ -59,6 +59,14 @@ def article_catalog(news: DataFrame) -> DataFrame:
         "article_id", "appearances", "snapshots", "first_seen", "last_seen", "text.*")
 
 
+def newest_by_league(news: DataFrame) -> DataFrame:
+    """The newest row of every article in each league, chosen as in the catalog."""
+    order = F.struct(iso_utc(F.col("last_modified")).alias("modified"), "snapshot_file", "position")
+    league = prefix_before(F.col("snapshot_file"), "/news/")
+    return news.groupBy(league.alias("_league"), "article_id").agg(
+        F.max_by(F.struct(*[c for c in news.columns if c != "article_id"]), order).alias("_row")).select("article_id", "_row.*")
+
+
 def article_rows(news: DataFrame) -> DataFrame:
     """One row per article row: file date, parsed publication time and the date used for roll-ups."""
     ts = iso_utc(F.col("published"))
@@ -259,6 +267,35 @@ def injury_signals(articles: DataFrame, keywords=INJURY_KEYWORDS) -> DataFrame:
         "*", F.transform(hits, lambda e: e["k"]).alias("keywords"), F.get(hits, 0)["s"].alias("severity"))
 
 
+WORD = r"[\p{L}\p{N}]"
+
+
+def _plain(text: Column) -> Column:
+    """Lower-cased text in which any run of white space is one space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Z}]+", " "))
+
+
+def player_injuries(articles: DataFrame, leaders: DataFrame, keywords=INJURY_KEYWORDS) -> DataFrame:
+    """Injured players by league and article: those whose full name stands in it together with an injury keyword.
+
+    ``articles`` has one row per league and article. Players come from the ``leaders`` of games, under the team that
+    they led most often. Names and keywords count as whole words. Only articles with a keyword are split into words,
+    and each word meets the names that begin with it, so no article is held against a whole league of players.
+    """
+    whole = lambda phrase: F.concat(F.lit(rf"(?<!{WORD})\Q"), phrase, F.lit(rf"\E(?!{WORD})"))
+    text = F.col("text")
+    hurt = articles.withColumn("text", _plain(article_text(F.col("headline"), F.col("description"))))
+    hurt = hurt.withColumn("severity", F.coalesce(*[F.when(text.rlike(rf"(?<!{WORD})\Q{k}\E(?!{WORD})"), s) for k, s in keywords]))
+    words = hurt.where("severity is not null").withColumn(
+        "first", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"{WORD}+"), 0))))
+
+    led = leaders.where("player <> ''").groupBy("league", "player", "team_id").agg(F.count(F.lit(1)).alias("n"))
+    players = led.groupBy("league", "player").agg(F.min(F.struct(-F.col("n"), F.isnull("team_id"), "team_id"))["team_id"].alias("team_id"))
+    players = players.withColumn("name", _plain(F.col("player"))).withColumn("first", F.regexp_extract("name", f"{WORD}+", 0))
+    found = words.join(players, ["league", "first"]).where(F.regexp_like("text", whole(F.col("name"))))
+    return found.select("league", "article_id", "player", "team_id", "severity", F.col("published_date").alias("report_date"))
+
+
 def injury_reports(signals: DataFrame, league_sets: DataFrame) -> DataFrame:
     """One report per keyword hit, credited to the first team (by abbreviation) named in the text."""
     a = _league_join(signals.withColumn("_text", article_text(F.col("headline"), F.col("description"))),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,33 @@ def season_standings(results: DataFrame, seasons: DataFrame, conferences: DataFr
                         F.rank().over(group.orderBy(F.desc("win_pct"))).alias("place"))
 
 
+def power_ratings(results: DataFrame) -> DataFrame:
+    """Each team's scoring margin corrected for the strength of its opponents, by season and league.
+
+    ``results`` has a ``season``. A rating is the mean margin plus the mean rating of the opponents, and the ratings of
+    all teams that games connect have the mean 0. Games are reduced to one row for each pair of teams first; a league
+    has a few dozen teams, so its equations are solved in one task.
+    """
+    games = results.where("status = 'Final' and event_time is not null and home_score > 0 and away_score > 0 "
+                          "and home_team_id <> away_team_id").withColumnRenamed("league_slug", "league")
+    pairs = team_games(games, carry=("season", "league")).groupBy("season", "league", "team_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("margin").cast("double").alias("margin"))
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        teams, own = np.unique(group["team_id"], return_inverse=True)
+        met = np.zeros((len(teams), len(teams)))
+        met[own, np.searchsorted(teams, group["opponent_id"])] = group["games"]
+        games, margin = met.sum(1), np.bincount(own, group["margin"], len(teams))
+        # The least solution is the one with a mean of 0 in every part of the league that plays among itself.
+        rating = np.linalg.lstsq(np.diag(games) - met, margin, rcond=1e-9)[0]
+        return pd.DataFrame({"season": group["season"].iloc[0], "league": group["league"].iloc[0], "team_id": teams,
+                             "games": games.astype(int), "avg_margin": margin / games, "schedule_rating": met @ rating / games,
+                             "rating": rating})
+
+    return pairs.groupBy("season", "league").applyInPandas(
+        solve, "season string, league string, team_id string, games long, avg_margin double, schedule_rating double, rating double")
+
+
 def schedule_context(results: DataFrame) -> DataFrame:
     """Earlier meetings of both teams, the strength of their earlier opponents, and back-to-back games.
 

@@ -100,6 +100,12 @@ def season_context(spark: SparkSession, folder: str) -> DataFrame:
     return with_season_context(r, seasons).select("game_id", "season", "days_into_season", "season_progress")
 
 
+def power_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's rating in every season: its scoring margin, corrected for the strength of its opponents."""
+    r = results(spark, folder)
+    return schedule.power_ratings(r.withColumn("season", season_label(season_start_year(F.col("event_time")))))
+
+
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Standings of every season by league and conference."""
     profiles = team_profiles(team_details_latest(read_table(spark, folder, "team_documents")))

@@ -86,7 +86,7 @@ def period_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """First listed leader of each category for each side of current events."""
-    return g.game_leaders(_files(spark, folder, "leaders")).drop("event_time")
+    return g.game_leaders(_files(spark, folder, "leaders")).drop("event_time", "league")
 
 
 __all__ = [

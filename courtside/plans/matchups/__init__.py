@@ -3,7 +3,7 @@ team cards, matchup comparisons and the matchup dataset."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.calendar import calendar_columns, season_label, season_progress_fixed, \
@@ -74,28 +74,29 @@ def sentiment_asof(spark: SparkSession, folder: str) -> DataFrame:
         "game_id", "home_sentiment", "away_sentiment", "home_news_volume", "away_news_volume")
 
 
+def model_features(x: DataFrame, weight: float = CONFIDENCE_WEIGHT) -> list[Column]:
+    """The 34 features, in model order, of rows with both sides' form and sentiment and an ``event_time``."""
+    cal = calendar_columns(F.col("event_time"))
+    made = {
+        "win_pct_diff": F.col("home_win_pct") - F.col("away_win_pct"),
+        "avg_score_diff": F.col("home_avg_score") - F.col("away_avg_score"),
+        "rest_advantage": F.col("home_days_rest") - F.col("away_days_rest"),
+        "season_progress": season_progress_fixed(F.col("event_time")),
+        "sentiment_diff": F.col("home_sentiment") - F.col("away_sentiment"),
+        "home_confidence_score": F.col("home_win_pct") + F.lit(weight) * F.col("home_sentiment"),
+        "away_confidence_score": F.col("away_win_pct") + F.lit(weight) * F.col("away_sentiment"),
+        **{c: cal[c] for c in ("month", "day_of_week", "is_weekend", "is_christmas_period", "is_new_year")},
+    }
+    return [(made[c] if c in made else F.col(c)).alias(c) for c in ML_FEATURES]
+
+
 def ml_frame(games: DataFrame, cands: DataFrame, weight: float = CONFIDENCE_WEIGHT) -> DataFrame:
     """The 44-column pre-game table from game results and sentiment candidates."""
     x = mu.sentiment_asof(with_form(games), cands)
-    cal = calendar_columns(F.col("event_time"))
     return x.select(
         "game_id", F.col("event_time").alias("date"),
         season_label(season_start_year(F.col("event_time"))).alias("season"),
-        "home_team_abbrev", "away_team_abbrev",
-        "home_games_played", "away_games_played", "home_win_pct", "away_win_pct",
-        (F.col("home_win_pct") - F.col("away_win_pct")).alias("win_pct_diff"),
-        "home_avg_score", "away_avg_score", (F.col("home_avg_score") - F.col("away_avg_score")).alias("avg_score_diff"),
-        "home_avg_allowed", "away_avg_allowed", "home_avg_margin", "away_avg_margin",
-        "home_recent_wins", "away_recent_wins", "home_recent_5_wins", "away_recent_5_wins",
-        "home_home_record", "away_away_record", "home_days_rest", "away_days_rest",
-        (F.col("home_days_rest") - F.col("away_days_rest")).alias("rest_advantage"),
-        cal["month"].alias("month"), cal["day_of_week"].alias("day_of_week"), cal["is_weekend"].alias("is_weekend"),
-        season_progress_fixed(F.col("event_time")).alias("season_progress"),
-        cal["is_christmas_period"].alias("is_christmas_period"), cal["is_new_year"].alias("is_new_year"),
-        "home_sentiment", "away_sentiment", (F.col("home_sentiment") - F.col("away_sentiment")).alias("sentiment_diff"),
-        "home_news_volume", "away_news_volume",
-        (F.col("home_win_pct") + F.lit(weight) * F.col("home_sentiment")).alias("home_confidence_score"),
-        (F.col("away_win_pct") + F.lit(weight) * F.col("away_sentiment")).alias("away_confidence_score"),
+        "home_team_abbrev", "away_team_abbrev", *model_features(x, weight),
         F.col("home_win").cast("int").alias("home_win"), F.col("point_differential").alias("point_spread"),
         "total_points", "home_score", "away_score",
     )
@@ -116,11 +117,35 @@ def select_features(spark: SparkSession, folder: str, out: str | None = None) ->
     features = prep.select_features(table, include=ML_FEATURES)
     names = spark.createDataFrame(list(enumerate(features)), "place int, feature string")
     write_table(names.coalesce(1), f"{path}/names")
-    whole = [c for c in features if c.endswith(("games_played", "_wins", "days_rest")) or c == "rest_advantage"]
-    filled = {c: F.coalesce(F.nanvl(F.col(c), F.lit(None)) if table.schema[c].dataType.typeName() == "double"
-                            else F.col(c), F.lit(0)) for c in features}
-    return table.select("game_id", *[filled[c].cast("bigint").alias(c) if c in whole else filled[c].alias(c)
-                                     for c in features], "home_win")
+    return with_defaults(table, features).select("game_id", *features, "home_win")
+
+
+def with_defaults(table: DataFrame, features: list[str]) -> DataFrame:
+    """Features as numbers without gaps: a missing one is 0, and counts are whole."""
+    whole = {c for c in features if c.endswith(("games_played", "_wins", "days_rest")) or c == "rest_advantage"}
+    known = {c: F.nanvl(F.col(c), F.lit(None)) if table.schema[c].dataType.typeName() == "double" else F.col(c) for c in features}
+    filled = {c: F.coalesce(x, F.lit(0)) for c, x in known.items()}
+    return table.withColumns({c: x.cast("bigint") if c in whole else x for c, x in filled.items()})
+
+
+def upcoming_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 34 model features of every requested matchup, as if it were played at its date.
+
+    Teams are found by id, and only real games before that moment count. Their names for the news come from the
+    directory; a team without an entry or an abbreviation there has no sentiment. Unreadable dates give no row.
+    """
+    matchups = requested_games(spark, folder).where("event_time is not null")
+    side = lambda s: F.struct(F.lit(s == "home").alias("is_home"), F.col(f"{s}_team_id").alias("team_id"))
+    asks = matchups.select("game_id", "event_time", F.inline(F.array(side("home"), side("away"))))
+    games = form.team_games(results(spark, folder).where("game_id is not null"))
+    known = tc.latest_before(form.states(games), asks, {"games_played": 0})
+    rest = F.timestamp_diff("DAY", F.col("last_game"), F.col("event_time"))
+    names = team_jobs.directory(spark, folder).groupBy("team_id").agg(
+        F.min(F.struct("league", F.col("abbreviation").alias("team_abbrev"))).alias("t")).select("team_id", "t.*")
+    known = known.withColumn("days_rest", rest).join(names, "team_id", "left")
+    sides = mu.attach_sides(known, [*FORM_COLUMNS, "league", "team_abbrev"])
+    x = mu.sentiment_asof(matchups.join(sides, "game_id"), candidates(spark, folder))
+    return with_defaults(x.select("game_id", *model_features(x)), ML_FEATURES)
 
 
 PROCESSED_COLUMNS = [

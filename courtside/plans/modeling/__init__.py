@@ -13,6 +13,7 @@ from courtside.operators import games as g
 from courtside.plans import matchups as mjobs
 from courtside.session import materialize, work_folder
 from courtside.operators.summaries import one_row
+from courtside.sources.sinks import write_table
 from courtside.sources.tables import read_scoreboards
 
 
@@ -215,6 +216,14 @@ def _choose(d: DataFrame, res: list[dict]) -> tuple[dict, list, dict]:
     return best, top if wins else [best["model"]], {"single": alone, "vote": together}
 
 
+def select_models(spark: SparkSession, folder: str, metric: str = "accuracy", k: int = 1) -> DataFrame:
+    """The ``k`` families that do best on the validation games with their plain settings, equals in declared order."""
+    d = training_table(spark, folder).where(F.col("split") != "test")
+    d = materialize(d.withColumns({"role": F.when(F.col("split") == "train", "train").otherwise("test"), "fold": F.lit(0)}))
+    rows = [(f, i, tr.fold_accuracies(d, mjobs.ML_FEATURES, f, [tr.PLAIN_SETTINGS[f]])[0]) for i, f in enumerate(tr.FAMILY_ORDER)]
+    return tr.select_models(spark.createDataFrame(rows, "family string, declared int, accuracy double"), metric, k)
+
+
 def soft_vote(spark: SparkSession, folder: str, grids: dict | None = None) -> DataFrame:
     """Mean probability of the top three models; kept only if strictly more accurate on validation."""
     d = training_table(spark, folder)
@@ -350,3 +359,73 @@ def predict_games(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---- what the predictions are worth ----------------------------------------------------------------
+
+SENTIMENT_FEATURES = {"home_sentiment", "away_sentiment", "sentiment_diff", "home_news_volume", "away_news_volume",
+                      "home_confidence_score", "away_confidence_score"}
+
+
+def scored_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The pre-game table of finished games with a time and two scores, without gaps, as ``label`` and features."""
+    final = results(spark, folder).where("status = 'Final'").select("game_id")
+    d = mjobs.ml_dataset(spark, folder).where("date is not null and home_score > 0 and away_score > 0")
+    d = mjobs.with_defaults(d.join(final, "game_id", "left_semi"), mjobs.ML_FEATURES)
+    return materialize(d.withColumn("label", F.col("home_win").cast("double")))
+
+
+def sentiment_gain(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What news sentiment adds: one logistic model with it and one without, on games after those they learned from.
+
+    Beside them stands the share of home wins. The probabilities of every game are written below ``out``.
+    """
+    d = splits.time_split(scored_games(spark, folder), "date")
+    train, path = d.where(F.col("split") == "train"), out or work_folder(spark, "sentiment-gain")
+    found = []
+    for name, left_out in (("with_sentiment", set()), ("statistics", SENTIMENT_FEATURES)):
+        model = tr.fit_model(train, [c for c in mjobs.ML_FEATURES if c not in left_out], "logistic", tr.PLAIN_SETTINGS["logistic"])
+        scores = tr.score(model, d, "home_win_probability").select("game_id", "split", "label", "home_win_probability")
+        write_table(scores, f"{path}/{name}")
+        scores = spark.read.parquet(f"{path}/{name}")
+        right = (F.col("home_win_probability") >= 0.5).cast("int") == F.col("label")
+        for split in ("validation", "test"):
+            own = scores.where(F.col("split") == split)
+            games, home, accuracy = own.agg(F.count("*"), F.avg("label"), F.avg(right.cast("double"))).first()
+            if games:
+                auc = metrics.roc_auc(own, "label", "home_win_probability").first()[0]
+                found.append((name, split, games, home, accuracy, auc))
+    return spark.createDataFrame(found, "feature_set string, split string, games long, home_accuracy double, "
+                                        "accuracy double, auc double")
+
+
+FORECASTS = {"home_win_probability": "label", "predicted_spread": "point_spread", "predicted_total": "total_points"}
+
+
+def season_forecasts(spark: SparkSession, folder: str, out: str | None = None, penalty: float = 0.1) -> DataFrame:
+    """Forecasts of every season's games by models of all earlier seasons, written below ``out`` with their errors.
+
+    ``errors`` has the mean squared error of each forecast and season, beside that of the earlier games' mean.
+    """
+    path = out or work_folder(spark, "forecasts")
+    d = materialize(scored_games(spark, folder).drop("features"))
+    seasons = [r[0] for r in d.select("season").distinct().orderBy("season").collect()]
+    for season in seasons[1:]:
+        past, games = d.where(F.col("season") < season), d.where(F.col("season") == season)
+        means = past.agg(*[F.avg(c) for c in FORECASTS.values()]).first()
+        made = games
+        for name, target in FORECASTS.items():
+            made = tr.forecast(past, made, mjobs.ML_FEATURES, target, name, penalty)
+        made = made.select("game_id", "season", *FORECASTS, F.col("label").cast("int").alias("home_win"),
+                           F.col("point_spread").alias("point_differential"), "total_points",
+                           *[F.lit(m).cast("double").alias(f"mean_{t}") for t, m in zip(FORECASTS.values(), means, strict=True)])
+        write_table(made, f"{path}/games/season={season}")
+    kept = ("game_id string, season string, home_win_probability double, predicted_spread double, predicted_total double, "
+            "home_win int, point_differential int, total_points int")
+    if len(seasons) < 2:
+        return spark.createDataFrame([], kept)
+    made = spark.read.option("basePath", f"{path}/games").parquet(f"{path}/games")
+    actual = dict(zip(FORECASTS, ("home_win", "point_differential", "total_points"), strict=True))
+    error = lambda c, a: F.avg((F.col(c) - F.col(a)) ** 2)
+    write_table(made.groupBy("season").agg(
+        F.count("*").alias("games"), *[error(c, a).alias(f"{c}_error") for c, a in actual.items()],
+        *[error(f"mean_{FORECASTS[c]}", a).alias(f"{c}_error_of_mean") for c, a in actual.items()]), f"{path}/errors")
+    return made.select("game_id", F.col("season").cast("string").alias("season"), *FORECASTS, *actual.values())

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import news
+from courtside.operators.games import game_leaders
 from courtside.operators.teams import directory_teams, league_keyword_sets, team_keywords as keywords_of
 from courtside.operators.summaries import one_row
 from courtside.session import work_folder
 from courtside.sources.sinks import write_table
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_scoreboards, read_table
 
 DEFAULT_AS_OF = "2024-03-01"
 
@@ -133,6 +134,12 @@ def injury_signals(spark: SparkSession, folder: str) -> DataFrame:
         "snapshot_file", "position", "article_id", "keywords", "severity")
 
 
+def player_injuries(spark: SparkSession, folder: str) -> DataFrame:
+    """Which players the news reports as injured, once for each article."""
+    newest = news.article_rows(news.newest_by_league(read_table(spark, folder, "news_articles")))
+    return news.player_injuries(newest, game_leaders(read_scoreboards(spark, folder, "leaders")))
+
+
 def reports(spark: SparkSession, folder: str) -> DataFrame:
     return news.injury_reports(news.injury_signals(articles(spark, folder)), league_sets(spark, folder))
 

@@ -16,7 +16,7 @@ from courtside.session import work_folder
 from courtside.sources import landed_files as lf
 from courtside.sources import sinks
 from courtside.sources.tables import read_scoreboards, read_table, stream_source
-from courtside.streaming import daily_sentiment, games_table
+from courtside.streaming import daily_sentiment, documents, games_table
 
 DEFAULT_START = "2023-01-02"
 DEFAULT_END = "2023-12-25"
@@ -74,13 +74,13 @@ def union_seasons(spark: SparkSession, folder: str, out: str | None = None) -> D
 def games_master(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One written table of all games, each from its newest version: landed scoreboards, scoreboard documents that
     are not landed yet, or the files of old seasons."""
-    documents = lf.named(read_table(spark, folder, "raw_scoreboards"), r"scoreboard_.*\.json")
-    documents = lf.parse_documents(documents, "events", lf.EVENT_LIST).select(
+    files = lf.named(read_table(spark, folder, "raw_scoreboards"), documents.NAME)
+    files = lf.parse_documents(files, "events", lf.EVENT_LIST).select(
         "file_name", F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"), F.col("items").alias("events"),
         F.lit(None).alias("league_slug"), F.lit(None).alias("request_date"))
     landed = read_scoreboards(spark, folder)
     events = g.event_fields(landed).withColumn("source", F.lit("landed")).unionByName(
-        g.event_fields(documents).withColumn("source", F.lit("document")))
+        g.event_fields(files).withColumn("source", F.lit("document")))
     path = sinks.write_table(lf.newest_games(events, _season_rows(spark, folder)), out or work_folder(spark, "games"))
     return spark.read.parquet(path)
 
@@ -88,10 +88,19 @@ def games_master(spark: SparkSession, folder: str, out: str | None = None) -> Da
 def news_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Article rows of all news snapshots in the folder tree ``root``. The names of unreadable files are written
     to ``unreadable`` below ``out``."""
-    documents = lf.parse_documents(lf.read_files(spark, root, "news_*.json"), "articles", lf.ARTICLE_LIST)
+    files = lf.parse_documents(lf.read_files(spark, root, "news_*.json"), "articles", lf.ARTICLE_LIST)
     path = out or work_folder(spark, "news-documents")
-    sinks.write_table(documents.where("not readable").select("file_name", "modified_at"), f"{path}/unreadable")
-    return lf.news_articles(documents)
+    sinks.write_table(files.where("not readable").select("file_name", "modified_at"), f"{path}/unreadable")
+    return lf.news_articles(files)
+
+
+def scoreboard_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Events of the scoreboard documents that are not landed yet, read as a stream of files; see ``streaming.documents``
+    for reading them from a folder tree."""
+    source, file = stream_source(spark, folder, "raw_scoreboards")
+    reader = spark.readStream.schema(read_table(spark, folder, "raw_scoreboards").schema)
+    files = (reader.option("pathGlobFilter", file) if file else reader).parquet(source)
+    return documents.run(files, out or work_folder(spark, "scoreboard-documents"))
 
 
 SQL_PARAMS = {"news_archive": {"start": DEFAULT_START, "end": DEFAULT_END}}

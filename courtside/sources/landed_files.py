@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtside.functions.parse import iso_utc
 
 # The fields of a scoreboard event that a games table needs. All leaves are text, so none can be of a wrong type.
-EVENT_LIST = ("array<struct<id:string,date:string,status:struct<type:struct<description:string>>,competitions:"
+EVENT_LIST = ("array<struct<id:string,date:string,name:string,status:struct<type:struct<description:string>>,competitions:"
               "array<struct<competitors:array<struct<homeAway:string,score:string,team:struct<id:string>>>>>>>")
 ARTICLE_LIST = ("array<struct<id:string,type:string,headline:string,description:string,published:string,"
                 "lastModified:string>>")
@@ -29,17 +29,26 @@ RECORD = rf"(?:{QUOTED}|)[^,\r\n]*+(?:,(?:{QUOTED}|)[^,\r\n]*+)*+"
 FIELD = rf",((?:{QUOTED}|)[^,]*+)"
 
 
-def read_files(spark: SparkSession, root: str, name: str = "*") -> DataFrame:
-    """Every file below ``root`` whose name matches: ``file_name`` (path below root), ``modified_at``, ``content``."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name)
+def text_reader(reader, name: str = "*"):
+    """``reader`` set to take whole files of any folder depth whose name matches."""
+    return reader.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", name)
+
+
+def as_files(texts: DataFrame, root: str) -> DataFrame:
+    """Whole files as ``file_name`` (path below ``root``), ``modified_at`` and ``content``."""
     # Paths come encoded as in a URL, where a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
-    return files.select(F.substring_index(path, base, -1).alias("file_name"),
+    return texts.select(F.substring_index(path, base, -1).alias("file_name"),
                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
                         F.col("value").alias("content"))
 
 
+def read_files(spark: SparkSession, root: str, name: str = "*") -> DataFrame:
+    """Every file below ``root`` whose name matches."""
+    return as_files(text_reader(spark.read, name).text(root), root)
+
+
 def named(files: DataFrame, pattern: str) -> DataFrame:
     """Files whose last path part matches the whole of ``pattern``."""
     return files.where(F.substring_index("file_name", "/", -1).rlike(f"^(?:{pattern})$"))
