@@ -30,10 +30,20 @@ BLOCKS = frozenset(
 CLOSES = {"li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"td", "th", "tr", "p"},
           "dd": {"dd", "dt", "p"}, "dt": {"dd", "dt", "p"}}
 
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|<(?P<open>[a-z][^\s/>]*)"
-    r"(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</(?P<close>[a-z][^\s>]*)[^>]*>|<[!?/][^>]*>",
-    re.IGNORECASE | re.DOTALL)
+#: Elements below this depth count as neighbours of the one above them, as browsers do at a depth of some hundred.
+DEPTH = 100
+#: Opening tags with an unclosed quotation mark, after which a page's marks no longer hide the end of a tag.
+BROKEN = 16
+
+
+def _markup(attributes: str) -> re.Pattern:
+    return re.compile(
+        rf"<!--.*?(?P<ended>-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?P<closed></(?P=hidden)\s*>|\Z)|<(?P<open>[a-z][^\s/>]*)"
+        rf"(?:(?P<attributes>{attributes})>|(?P<broken>[^>]*)>)|</(?P<close>[a-z][^\s>]*)[^>]*>|<[!?/][^>]*>",
+        re.IGNORECASE | re.DOTALL)
+
+
+_MARKUP, _PLAIN_MARKUP = _markup("(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"), _markup("[^>]*")
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -50,22 +60,27 @@ def blocks(html: str | None) -> list[Block]:
     out: list[Block] = []
     path: list[tuple[str, str, bool]] = []
     parts: list[str] = []
-    linked = in_link = 0
-    html, at = html or "", 0
+    linked = in_link = at = broken = 0
+    html, markup, paths = html or "", _MARKUP, {}
+    # No tag ends behind the last bracket; without this, a page of tags that never end would be searched again for each.
+    last = html.rfind(">") + 1
 
     def end() -> None:
         nonlocal linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            out.append(Block(tuple(p[1] for p in path), text, linked, bool(path) and path[-1][2]))
+            own = tuple(p[1] for p in path)
+            out.append(Block(paths.setdefault(own, own), text, linked, bool(path) and path[-1][2]))
         parts.clear()
         linked = 0
 
-    for found in _MARKUP.finditer(html):
+    while found := markup.search(html, at, last):
         if found.start() > at:
             parts.append(html[at:found.start()])
             linked += in_link and found.start() - at
         at = found.end()
-        if tag := found["open"]:
+        if found["ended"] == "" or found["closed"] == "":
+            at = len(html)
+        elif tag := found["open"]:
             tag = tag.lower()
             if tag in BLOCKS:
                 end()
@@ -73,13 +88,17 @@ def blocks(html: str | None) -> list[Block]:
                 while path and path[-1][0] in closes:
                     path.pop()
                 if tag != "hr":
-                    attributes = found["attributes"]
+                    del path[DEPTH - 1:]
+                    attributes = found["attributes"] or found["broken"] or ""
                     names = " ".join("".join(n) for n in _NAMES.findall(attributes)) if attributes else ""
                     path.append((tag, f"{tag} {names}".rstrip(), "data-main" in attributes))
             elif tag == "br":
                 parts.append(" ")
             elif tag == "a":
                 in_link = 1
+            broken += found["broken"] is not None
+            if broken == BROKEN:
+                markup = _PLAIN_MARKUP
         elif tag := found["close"]:
             tag = tag.lower()
             if tag in BLOCKS:
@@ -89,7 +108,8 @@ def blocks(html: str | None) -> list[Block]:
                         pass
             elif tag == "a":
                 in_link = 0
-    parts.append(html[at:])
+    # What is left has no whole tag, but it may begin a comment.
+    parts.append(html[at:].partition("<!--")[0])
     end()
     return out
 

@@ -1,6 +1,7 @@
 """Accuracy of trained models on held-out rows, and defined results for odd rows. All texts are made up."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,19 @@ def test_language_model_knows_word_order_and_exact_counts_of_a_large_vocabulary(
     logs = [scores[i].log_probability for i in range(40, 3640)]
     assert np.allclose(logs[:3000], logs[0], atol=1e-4)
     assert np.allclose(logs[3000:], logs[0] + np.log(2.5 / 1.5), atol=1e-4)
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 300_000, "<a '" * 250_000, "<a x " * 200_000 + "' >end", "<div>a" * 160_000, "<div>" * 90_000 + "</p>" * 90_000,
+    '<a "x>y" ' * 110_000 + "' >end", "</p " * 250_000, "<script " * 125_000, "<!-- " * 200_000])
+def test_broken_pages_of_a_megabyte_take_seconds(page):
+    began = time.process_time()
+    extraction.blocks(page)
+    assert time.process_time() - began < 20
+
+
+def test_texts_around_broken_markup_stay():
+    texts = lambda page: [b.text for b in extraction.blocks(page)]
+    assert texts("<p>one<p title='two>three</p>four <b") == ["one", "three", "four <b"]
+    assert texts("<p>one<!-- two<p>three") == ["one"] and texts("<p>one<script>two</p>three") == ["one"]
+    assert texts("<div>" * 300 + "deep" + "</div>" * 300 + "<p>after") == ["deep", "after"]
