@@ -400,10 +400,11 @@ def sentiment_gain(spark: SparkSession, folder: str, out: str | None = None) ->
 FORECASTS = {"home_win_probability": "label", "predicted_spread": "point_spread", "predicted_total": "total_points"}
 
 
-def season_forecasts(spark: SparkSession, folder: str, out: str | None = None, penalty: float = 0.1) -> DataFrame:
+def season_forecasts(spark: SparkSession, folder: str, out: str | None = None, penalty: float = 1.0) -> DataFrame:
     """Forecasts of every season's games by models of all earlier seasons, written below ``out`` with their errors.
 
-    ``errors`` has the mean squared error of each forecast and season, beside that of the earlier games' mean.
+    A team's history grows from season to season, so a feature beyond anything in the past counts as its nearest value
+    there. ``errors`` has the mean squared error of each forecast and season, beside that of the earlier games' mean.
     """
     path = out or work_folder(spark, "forecasts")
     d = materialize(scored_games(spark, folder).drop("features"))
@@ -411,7 +412,9 @@ def season_forecasts(spark: SparkSession, folder: str, out: str | None = None, p
     for season in seasons[1:]:
         past, games = d.where(F.col("season") < season), d.where(F.col("season") == season)
         means = past.agg(*[F.avg(c) for c in FORECASTS.values()]).first()
-        made = games
+        ends = past.agg(*[f(c) for c in mjobs.ML_FEATURES for f in (F.min, F.max)]).first()
+        made = games.withColumns({c: F.greatest(F.lit(ends[2 * i]), F.least(F.lit(ends[2 * i + 1]), F.col(c)))
+                                  for i, c in enumerate(mjobs.ML_FEATURES)})
         for name, target in FORECASTS.items():
             made = tr.forecast(past, made, mjobs.ML_FEATURES, target, name, penalty)
         made = made.select("game_id", "season", *FORECASTS, F.col("label").cast("int").alias("home_win"),

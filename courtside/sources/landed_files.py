@@ -31,7 +31,7 @@ FIELD = rf",((?:{QUOTED}|)[^,]*+)"
 
 def text_reader(reader, name: str = "*"):
     """``reader`` set to take whole files of any folder depth whose name matches."""
-    return reader.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", name)
+    return reader.format("text").option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", name)
 
 
 def as_files(texts: DataFrame, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def as_files(texts: DataFrame, root: str) -> DataFrame:
 
 def read_files(spark: SparkSession, root: str, name: str = "*") -> DataFrame:
     """Every file below ``root`` whose name matches."""
-    return as_files(text_reader(spark.read, name).text(root), root)
+    return as_files(text_reader(spark.read, name).load(root), root)
 
 
 def named(files: DataFrame, pattern: str) -> DataFrame:

@@ -33,7 +33,7 @@ def document_events(files: DataFrame) -> DataFrame:
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """A stream of the scoreboard files below ``root``."""
-    return lf.as_files(lf.text_reader(spark.readStream, "scoreboard_*.json").text(root), root)
+    return lf.as_files(lf.text_reader(spark.readStream, "scoreboard_*.json").load(root), root)
 
 
 def run(files: DataFrame, out: str) -> DataFrame:
