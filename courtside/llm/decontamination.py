@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import arrays
@@ -126,22 +126,44 @@ def leaked_tests(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text
     """Pairs of a document and a test of which at least the share ``coverage`` stands in the document.
 
     Returns ``doc_id``, ``test_id``, ``n_test_words``, ``n_covered``, ``n_tiles`` and ``coverage``. Words are
-    runs of letters and digits, A-Z in lower case. A test of fewer than ``width`` words is never found, nor
-    are null or empty texts. Repeated rows of a document or a test are reported once; equal ids with other
-    texts are compared on their own, and the best-covered one is reported.
+    runs of letters and digits, A-Z in lower case. A test of fewer than ``width`` words is found where all its words
+    stand in a row; null and empty texts are never found. Repeated rows of a document or a test are reported once;
+    equal ids with other texts are compared on their own, and the best-covered one is reported.
     """
-    tests = materialize(_test_words(tests.select(F.col(f"`{test_id}`").alias("test"), F.col(f"`{test_text}`")), width)
-                        .withColumn("version", F.xxhash64("words")).dropDuplicates(["test", "version"]))
-    seeds = tests.select("test", "version", F.explode(F.array_distinct("seeds")).alias("seed"))
-    stretches = materialize(_stretches(
-        docs.select(F.col(f"`{doc_id}`").alias("doc"), F.xxhash64(f"`{text}`").alias("content"), F.col(f"`{text}`")),
-        _seed_map(seeds), width))
-    pairs = (stretches.select("doc", "content", "start", F.explode(F.array_distinct("seeds")).alias("seed"))
-             .join(seeds, "seed").select("doc", "content", "start", "test", "version").distinct())
-    parts = stretches.select(F.col("doc").alias("d"), F.col("content").alias("c"), F.col("start").alias("s"),
-                             F.col("words").alias("part")).dropDuplicates(["d", "c", "s"])
-    shared = (pairs.join(parts, F.expr("doc <=> d and content = c and start = s"))
-              .groupBy("doc", "content", "test", "version").agg(F.collect_list("part").alias("parts"))
+    docs = docs.select(F.col(f"`{doc_id}`").alias("doc"), F.xxhash64(f"`{text}`").alias("content"), F.col(f"`{text}`").alias("text"))
+    tests = tests.select(F.col(f"`{test_id}`").alias("test"), F.col(f"`{test_text}`").alias("text"))
+    found = _leaks(docs, tests, width, coverage)
+    sizes = _test_words(tests, 1).where(F.size("words").between(1, width - 1)).select(F.size("words")).distinct()
+    for size, in sorted(sizes.collect()):
+        found = found.union(_leaks(docs, tests, size, 1.0).where(F.col("n_test_words") == size))
+    return found.groupBy(F.col("doc").alias(doc_id), F.col("test").alias(test_id)).agg(
+        *(F.max_by(c, F.struct("coverage", "n_test_words", "n_tiles")).alias(c)
+          for c in ("n_test_words", "n_covered", "n_tiles", "coverage")))
+
+
+def _rare_seeds(tests: DataFrame, stretches: DataFrame, width: int, coverage: float) -> DataFrame:
+    """The rarest seeds of each test, so many that every document that covers enough of the test has one of them.
+
+    A tile of n words holds n - ``width`` + 1 seeds, so a document that covers c words shares at least c / ``width``
+    places of seeds. Of all places, one fewer than that can be left out; leaving out the commonest seeds keeps a phrase
+    that many documents and tests share from pairing them all.
+    """
+    held = stretches.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("held"))
+    places = tests.select("test", "version", F.ceil(F.size("words") * coverage / width).alias("needed"), F.explode("seeds").alias("seed"))
+    commonest = Window.partitionBy("test", "version").orderBy(F.desc("held"), "seed")
+    return (places.join(held, "seed").withColumn("place", F.row_number().over(commonest)).where("place >= needed")
+            .select("test", "version", "seed").distinct())
+
+
+def _leaks(docs: DataFrame, tests: DataFrame, width: int, coverage: float) -> DataFrame:
+    """Covered pairs of ``doc`` and ``test``, for tests of at least ``width`` words."""
+    tests = materialize(_test_words(tests, width).withColumn("version", F.xxhash64("words")).dropDuplicates(["test", "version"]))
+    stretches = materialize(_stretches(docs, _seed_map(tests.select(F.explode("seeds").alias("seed"))), width))
+    pairs = (stretches.select("doc", "content", F.explode(F.array_distinct("seeds")).alias("seed"))
+             .join(_rare_seeds(tests, stretches, width, coverage), "seed").select("doc", "content", "test", "version").distinct())
+    parts = (stretches.dropDuplicates(["doc", "content", "start"]).groupBy(F.col("doc").alias("d"), F.col("content").alias("c"))
+             .agg(F.collect_list("words").alias("parts")))
+    shared = (pairs.join(parts, F.expr("doc <=> d and content = c"))
               .join(tests.select(F.col("test").alias("t"), F.col("version").alias("v"), "words"),
                     F.expr("test <=> t and version = v"))
               .select("doc", "test", "words", "parts"))
@@ -159,7 +181,4 @@ def leaked_tests(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text
     kinds = ", ".join(f"{c} {shared.schema[c].dataType.simpleString()}" for c in ("doc", "test"))
     share = F.col("n_covered") / F.col("n_test_words")
     return (shared.mapInArrow(lay, f"{kinds}, n_test_words long, n_covered long, n_tiles long")
-            .withColumn("coverage", share).where(F.col("coverage") >= coverage)
-            .groupBy(F.col("doc").alias(doc_id), F.col("test").alias(test_id))
-            .agg(*(F.max_by(c, F.struct("coverage", "n_test_words", "n_tiles")).alias(c)
-                   for c in ("n_test_words", "n_covered", "n_tiles", "coverage"))))
+            .withColumn("coverage", share).where(F.col("coverage") >= coverage))
