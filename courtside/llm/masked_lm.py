@@ -218,12 +218,28 @@ def _round(texts: DataFrame, reader: Reader, passes: int, seed: int) -> None:
     shared.destroy()
 
 
-def train(docs: DataFrame, text: str = "text") -> Model:
-    """A model of all texts of ``docs``."""
+def commonest(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` words that occur most often, smaller words first among equals.
+
+    Words are counted by the magnitude of their totals first, a few hundred numbers, so that hardly more than ``n`` are
+    sorted, however many partitions hold frequent words.
+    """
+    level = F.floor(8 * F.log2("total"))
+    above, least = 0, None
+    for least, words in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        above += words
+        if above >= n:
+            break
+    return counts.where(level >= F.lit(least)).orderBy(F.desc("total"), "word").limit(n)
+
+
+def train(docs: DataFrame, text: str = "text", passes: int | None = None) -> Model:
+    """A model of all texts of ``docs``, read ``passes`` times; by default a small corpus is read more often than a
+    large one, until the network has predicted ``LEAST_MASKED`` words or read it ``MOST_PASSES`` times."""
     texts = docs.select(F.col(f"`{text}`").alias("text"))
     counts = materialize(count_words(texts))
     total, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("total"), "word").limit(ENTRIES - 1).toArrow()
+    top = commonest(counts, ENTRIES - 1).toArrow()
     words, n = top["word"].to_numpy(), top["total"].to_numpy()
     rare = float(total - n.sum() + 0.5 * (kinds - len(n) + 1))
     known = np.zeros(ENTRIES)
@@ -231,7 +247,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     order = np.argsort(words)
     reader = Reader(words[order] if len(words) else np.zeros(1, np.int64), order + 1 if len(words) else np.zeros(1, np.int64),
                     Network(known))
-    passes = int(np.clip(np.ceil(LEAST_MASKED / max(MASKED * total, 1)), 1, MOST_PASSES))
+    passes = passes or int(np.clip(np.ceil(LEAST_MASKED / max(MASKED * total, 1)), 1, MOST_PASSES))
     for i in range(ROUNDS):
         _round(texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == i), reader, passes, i)
     return Model(reader, counts, rare)

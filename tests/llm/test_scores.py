@@ -129,3 +129,13 @@ def test_texts_around_broken_markup_stay():
     assert texts("<p>one<p title='two>three</p>four <b") == ["one", "three", "four <b"]
     assert texts("<p>one<!-- two<p>three") == ["one"] and texts("<p>one<script>two</p>three") == ["one"]
     assert texts("<div>" * 300 + "deep" + "</div>" * 300 + "<p>after") == ["deep", "after"]
+
+
+def test_commonest_words_equal_a_full_sort(spark):
+    rng = random.Random(5)
+    counts = [(i, int(rng.paretovariate(0.7))) for i in range(3000)]
+    frame = spark.createDataFrame(counts, "word long, total long")
+    for n in (1, 40, 2999, 5000):
+        found = [tuple(r) for r in masked_lm.commonest(frame, n).collect()]
+        assert found == sorted(counts, key=lambda c: (-c[1], c[0]))[:n]
+    assert masked_lm.commonest(frame.limit(0), 5).count() == 0
