@@ -104,16 +104,17 @@ def until(games: DataFrame, day: str | None) -> DataFrame:
     return games if day is None else games.where(F.to_date("event_time") <= F.lit(day).cast("date"))
 
 
-def event_fields(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Name, status, date, team ids and integer scores of every event of every fetch.
+def event_fields(files: DataFrame, carry: tuple[str, ...] = (), fields: tuple[str, ...] = ()) -> DataFrame:
+    """Status, date, team ids and integer scores of every event of every fetch.
 
     Malformed events are kept; without exactly two sides, one of them home, their ids and scores are NULL.
+    ``carry`` names columns of the fetch and ``fields`` those of the event to keep as they are.
     """
     cs = competitors()
     side = lambda who: F.when(_two_sided(cs), who(cs))
     return explode_events(files, carry).select(
         *carry, "file_name", "fetched_at", F.col("position").cast("int").alias("position"), F.col("event.id").alias("game_id"),
-        F.col("event.name").alias("name"), F.col("event.status.type.description").alias("status"), F.col("event.date").alias("date"),
+        *[F.col(f"event.{f}").alias(f) for f in fields], F.col("event.status.type.description").alias("status"), F.col("event.date").alias("date"),
         side(_home)["team"]["id"].alias("home_team_id"), side(_away)["team"]["id"].alias("away_team_id"),
         int_text(side(_home)["score"]).alias("home_score"), int_text(side(_away)["score"]).alias("away_score"))
 

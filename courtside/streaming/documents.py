@@ -24,7 +24,7 @@ def document_events(files: DataFrame) -> DataFrame:
     broken = F.when(~F.col("readable"), F.array(F.lit(None).cast(lf.EVENT_LIST[len("array<"):-1])))
     events = event_fields(parsed.select(
         "file_name", F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"), F.coalesce(broken, "items").alias("events"),
-        F.lit(None).alias("league_slug"), "readable", F.lit(None).alias("request_date")), carry=("readable",))
+        F.lit(None).alias("league_slug"), "readable", F.lit(None).alias("request_date")), carry=("readable",), fields=("name",))
     return events.select(
         "file_name", F.when(F.col("readable"), F.col("position")).alias("position"), "fetched_at",
         F.col("game_id").alias("event_id"), "name", "status", iso_utc("date").alias("event_time"), "home_team_id",
