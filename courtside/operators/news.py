@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.calendar import clamp01
 from courtside.functions.parse import file_date, iso_utc, prefix_before
 
 ARTICLE_KEY = ("snapshot_file", "position")

@@ -11,7 +11,6 @@ import tempfile
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtside.operators import games as g
 from courtside.sources import documents as docs

@@ -9,7 +9,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtside.operators import cards, form, news, schedule
 from courtside.plans import form as form_jobs
