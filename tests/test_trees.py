@@ -4,6 +4,8 @@ The tables are made up: the label follows three features, with noise."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -67,6 +69,22 @@ def test_forest_limits_hold_and_cut_off_trees_are_shallower_ones():
         assert np.bincount(inverse, weight[weight > 0]).min() >= least
 
 
+def test_nodes_of_few_rows_split_alike_and_take_little_memory():
+    rng, forest = np.random.default_rng(3), Setting.of("random_forest", {"trees": 1, "depth": None, "min_leaf": 2})
+    bins, node = rng.integers(0, 64, (900, 9)).astype(np.uint8), np.arange(900) % 200
+    columns, weight = forest.drawn_columns(0, 5, 200, 9), rng.integers(1, 5, 900).astype(float)
+    given = bins, node, columns, -weight * rng.integers(0, 2, 900), weight
+    whole, few = trees.best_splits(trees.histograms(*given), columns, forest), trees.best_splits_of_few(*given, forest)
+    split = whole[2] > 1e-9
+    assert split.sum() > 100 and np.array_equal(whole[:, split], few[:, split]) and np.array_equal(split, few[2] > 1e-9)
+    x, keys = rng.integers(0, 64, (40_000, 40)).astype(np.uint8), np.arange(40_000, dtype=np.uint64)
+    tracemalloc.start()
+    tree = next(trees.grow_here(keys, rng.integers(0, 2, 40_000).astype(float), x, forest, range(1)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(tree.feature) > 10_000 and peak < 18e6, peak
+
+
 def test_columns_are_drawn_once_for_each_boosted_tree():
     setting = Setting.of("sampled_boosting", {"rounds": 1, "rate": 0.1, "depth": 3, "subsample": 0.8, "colsample": 0.5})
     draws = [setting.drawn_columns(place, level, 4, 10) for place in range(20) for level in range(3)]
