@@ -129,3 +129,19 @@ def test_missing_values_count_as_low_and_an_empty_table_is_an_error(spark):
     assert all((r.p > 0.5) == bool(r.label) for r in model.score(table).collect())
     with pytest.raises(ValueError):
         Training(table.limit(0), FEATURES).fit("random_forest", {"trees": 1, "depth": 1, "min_leaf": 1})
+
+
+def test_trees_of_one_forest_serve_every_least_split():
+    table = np.array([r[1:] for r in rows(400)])
+    x, y, keys = table[:, :3].astype(np.uint8), table[:, 3], np.arange(400, dtype=np.uint64)
+    grow = lambda least: next(trees.grow_here(keys, y, x, Setting.of("random_forest", {"trees": 1, "depth": None, "min_leaf": 1, "min_split": least}), range(1)))
+    whole = grow(2)
+    for least in (5, 10, 60):
+        assert np.array_equal(whole.unsplit(least).values(x)[0], grow(least).values(x)[0])
+
+
+def test_importances_leave_the_trees_where_they_are(spark):
+    table = spark.createDataFrame(rows(200), "game_id string, a double, b double, c double, label double")
+    model = Training(table, FEATURES).fit("random_forest", {"trees": 4, "depth": None, "min_leaf": 1})
+    assert sum(model.importances()) == pytest.approx(1.0) and model.importances()[0] > 0.2
+    assert "trees" not in vars(model) and model.table.count() == 4
