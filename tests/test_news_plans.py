@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from courtside.operators import news
 
 ARTICLE = "snapshot_file string, position int, article_id long, league string, published_date date, headline string, description string"
@@ -22,3 +24,13 @@ def test_only_lexicon_words_meet_the_modifiers(spark):
     kept = next(i for i, line in enumerate(plan(scores)) if "Filter" in line and "isnotnull(w_token" in line)
     joins = [i for i, line in enumerate(plan(scores)) if "Join LeftOuter" in line]
     assert len(joins) == 4 and sum(i < kept for i in joins) == 3
+
+
+def test_words_of_injury_news_travel_without_their_article(spark):
+    articles = spark.createDataFrame([("a", 1, 7, "x", None, "Ann Lee ruled out", "A long text")], ARTICLE)
+    leaders = spark.createDataFrame([("x", "Ann Lee", "1"), ("x", "Ann Poe", "2")], "league string, player string, team_id string")
+    found = news.player_injuries(articles, leaders)
+    assert [(r.article_id, r.player, r.team_id) for r in found.collect()] == [(7, "Ann Lee", "1")]
+    words = next(line for line in plan(found) if "Generate explode" in line)
+    # The place of the text among the columns that end at the split into words.
+    assert re.search(r"\), \[\d+\], false, \[first", words), words
