@@ -145,3 +145,14 @@ def test_importances_leave_the_trees_where_they_are(spark):
     model = Training(table, FEATURES).fit("random_forest", {"trees": 4, "depth": None, "min_leaf": 1})
     assert sum(model.importances()) == pytest.approx(1.0) and model.importances()[0] > 0.2
     assert "trees" not in vars(model) and model.table.count() == 4
+
+
+def test_parts_of_a_forest_add_up_in_a_search(spark, monkeypatch):
+    monkeypatch.setattr(trees, "SEARCHED", 2)
+    table = spark.createDataFrame([(*r, i % 2) for i, r in enumerate(rows(240))],
+                                  "game_id string, a double, b double, c double, label double, fold int")
+    grid = [{"trees": t, "depth": 3, "min_leaf": 1, "min_split": s} for t in (5, 9) for s in (2, 40)]
+    found = {(r.candidate, r.fold): r.accuracy for r in Training(table, FEATURES).search("random_forest", grid).collect()}
+    assert len(found) == 8
+    apart = Training(table, FEATURES, shared_bytes=0).search("random_forest", grid[1:2]).collect()
+    assert {r.fold: r.accuracy for r in apart} == {f: found[1, f] for f in (0, 1)}
