@@ -156,3 +156,9 @@ def test_parts_of_a_forest_add_up_in_a_search(spark, monkeypatch):
     assert len(found) == 8
     apart = Training(table, FEATURES, shared_bytes=0).search("random_forest", grid[1:2]).collect()
     assert {r.fold: r.accuracy for r in apart} == {f: found[1, f] for f in (0, 1)}
+
+
+def test_one_forest_is_grown_by_many_tasks():
+    forest = trees.Setting.of("random_forest", {"trees": 100, "depth": None, "min_leaf": 1})
+    parts = trees._parts([forest])
+    assert [i for part in parts for i in part] == list(range(100)) and max(map(len, parts)) <= 5
