@@ -162,3 +162,23 @@ def test_one_forest_is_grown_by_many_tasks():
     forest = trees.Setting.of("random_forest", {"trees": 100, "depth": None, "min_leaf": 1})
     parts = trees._parts([forest])
     assert [i for part in parts for i in part] == list(range(100)) and max(map(len, parts)) <= 5
+
+
+def test_columns_summed_together_have_their_own_sums():
+    rng = np.random.default_rng(8)
+    bins = np.stack([rng.integers(0, n, 40_000) for n in (64, 3, 20, 2, 1, 9)], 1).astype(np.uint8)
+    groups, used, columns = trees.joined(bins), np.arange(0, 40_000, 3), np.array([0, 1, 3, 4, 5])
+    assert sorted(c for own, _, _ in groups for c in own) == list(range(6)) and len(groups) < 4
+    node, g, h = rng.integers(0, 5, len(used)), rng.integers(-9, 9, len(used)) / 8, rng.integers(0, 9, len(used)) / 8
+    expected = trees.histograms(bins[used], node, np.broadcast_to(columns, (5, 5)), g, h)
+    assert np.array_equal(trees.joined_histograms(groups, used, node, 5, columns, g, h), expected)
+
+
+def test_nodes_of_one_label_are_not_searched(monkeypatch):
+    asked, draw = [], Setting.drawn_columns
+    monkeypatch.setattr(Setting, "drawn_columns", lambda self, place, level, nodes, features:
+                        asked.append(len(nodes)) or draw(self, place, level, nodes, features))
+    x = np.arange(60, dtype=np.uint8)[:, None]
+    forest = Setting.of("random_forest", {"trees": 1, "depth": None, "min_leaf": 1})
+    tree = next(trees.grow_here(np.arange(60, dtype=np.uint64), (x[:, 0] > 30).astype(float), x, forest, range(1)))
+    assert asked == [1] and len(tree.feature) == 3
