@@ -34,3 +34,12 @@ def test_words_of_injury_news_travel_without_their_article(spark):
     words = next(line for line in plan(found) if "Generate explode" in line)
     # The place of the text among the columns that end at the split into words.
     assert re.search(r"\), \[\d+\], false, \[first", words), words
+
+
+def test_injury_keywords_are_looked_for_in_one_pass(spark):
+    texts = [("Ruled OUT after surgery", None), (None, None), ("Probable", "hurt knee"), ("A sprain", "that is healing")]
+    articles = spark.createDataFrame([("a", i, i, "x", None, *t) for i, t in enumerate(texts)], ARTICLE)
+    found = news.injury_signals(articles)
+    assert [(r.keywords, r.severity) for r in found.orderBy("position").collect()] == [
+        (["out", "ruled out", "surgery"], "high"), ([], None), (["probable", "hurt"], "low"), (["sprain"], "unknown")]
+    assert sum(line.count("lower(") for line in plan(found)) == 1
